@@ -37,14 +37,16 @@ MAX_CAPPED_IDS = 1_000_000
 def copy_order() -> Column:
     """Which copy of an id represents it: largest retweet_count, then favorite_count.
 
-    Ties between copies with equal counters are broken by posting time and a
-    hash of the text, so every evaluation picks the same copy.
+    Ties between copies with equal counters go to the later posting time,
+    then to the larger MD5 digest of the text, so every evaluation (and any
+    engine) picks the same copy; the digest, not the text, is what the
+    aggregation carries.
     """
     return F.struct(
         F.col("retweet_count"),
         F.col("favorite_count"),
         F.col("created_at"),
-        F.xxhash64(F.col("text")),
+        F.md5(F.col("text").cast("binary")),
     )
 
 
