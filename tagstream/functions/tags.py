@@ -22,7 +22,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tagstream.schemas import LEAGUES, WHITESPACE_RUN
+from tagstream.schemas import LEAGUES, WHITESPACE_CLASS, WHITESPACE_RUN
 
 # A character that may not touch a whole tag: letters, digits, underscore.
 _WORD_CHAR = r"[\p{L}\p{N}_]"
@@ -73,18 +73,34 @@ def hashtag_tokens(text: Column | str) -> Column:
     Tokens are kept exactly, trailing punctuation included ('#NBA,').
     Null text gives null; text without such tokens gives an empty array.
     """
-    return F.array_sort(
-        F.array_distinct(F.filter(tokens(text), lambda t: t.startswith("#")))
-    )
+    return F.sort_array(F.array_distinct(F.filter(tokens(text), lambda t: t.startswith("#"))))
+
+
+def holds_token(text: Column | str, tag: str) -> Column:
+    """True when ``tag`` is one of the text's white-space separated tokens, exactly.
+
+    A plain substring test runs first; the token-boundary regex only runs on
+    texts that contain the tag at all.  Null text gives null.
+    """
+    col = F.col(text) if isinstance(text, str) else text
+    boundary = f"(?:^|{WHITESPACE_CLASS}){re.escape(tag)}(?:{WHITESPACE_CLASS}|$)"
+    return F.when(col.contains(tag), col.rlike(boundary)).otherwise(F.lit(False))
+
+
+def _present_tags(text: Column, tags: Iterable[str]) -> list[Column]:
+    # One entry per tag in code-point order: the tag when the text holds it, else null.
+    return [F.when(holds_token(text, t), F.lit(t)) for t in sorted(set(validate_tags(tags)))]
 
 
 def relevant_hashtags(text: Column | str, tags: Iterable[str] = LEAGUES) -> Column:
-    """Distinct tokens equal to one of ``tags`` (case matters), sorted.
+    """Distinct tokens equal to one of ``tags`` (case matters), sorted by code point.
 
-    Null text gives null; text without a tag gives an empty array.
+    Null text gives null; text without a tag gives an empty array.  Each tag
+    is tested on its own and the tags are sorted once, when the plan is
+    built, so no token array is split, intersected or sorted per row.
     """
-    wanted = F.array(*[F.lit(t) for t in validate_tags(tags)])
-    return F.array_sort(F.array_intersect(tokens(text), wanted))
+    col = F.col(text) if isinstance(text, str) else text
+    return F.when(col.isNotNull(), F.array_compact(F.array(*_present_tags(col, tags))))
 
 
 def hashtag_label(text: Column | str, tags: Iterable[str] = LEAGUES) -> Column:
@@ -94,4 +110,5 @@ def hashtag_label(text: Column | str, tags: Iterable[str] = LEAGUES) -> Column:
     gives null.  A post holding two leagues gets one combined label, so counts
     per label never double count a post.
     """
-    return F.array_join(relevant_hashtags(text, tags), " ")
+    col = F.col(text) if isinstance(text, str) else text
+    return F.when(col.isNotNull(), F.concat_ws(" ", *_present_tags(col, tags)))

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tagstream.functions import envelope as env
 from tagstream.functions import payloads as pl
+from tagstream.operators.evaluate import with_column_once
 from tagstream.schemas import ENVELOPE_LEAVES, MIN_PAYLOAD_BYTES
 
 _TOP_FIELDS = ["user", "location", "id", "created_at", "text"]
@@ -44,13 +45,17 @@ def encode_envelopes(statuses: DataFrame) -> DataFrame:
     return statuses.select("id", env.json_encode(env.envelope_struct()).alias("value"))
 
 
-def envelope_reason(value: Column | str = "value") -> tuple[Column, Column]:
-    """(reason, parsed) for a payload: reason is null for a valid envelope.
+def parse_envelope(value: Column | str = "value") -> Column:
+    """The five top-level envelope fields of a payload, each parsed as a variant."""
+    return F.from_json(pl.payload_string(value), pl.variant_fields_ddl(_TOP_FIELDS))
 
-    ``parsed`` is the struct of the five top-level fields as variants.
+
+def envelope_reason(value: Column | str, parsed: Column) -> Column:
+    """Why a payload is not a valid envelope, or null when it is one.
+
+    ``parsed`` is :func:`parse_envelope` of the same payload.
     """
     text = pl.payload_string(value)
-    parsed = F.from_json(text, pl.variant_fields_ddl(_TOP_FIELDS))
     missing = (
         parsed.getField("user").isNull()
         | parsed.getField("location").isNull()
@@ -58,12 +63,11 @@ def envelope_reason(value: Column | str = "value") -> tuple[Column, Column]:
         | parsed.getField("created_at").isNull()
         | ~pl.is_json_string(parsed.getField("text"))
     )
-    reason = (
+    return (
         F.when(~pl.is_utf8(text), F.lit("not_utf8"))
         .when(~pl.is_single_json_object(text), F.lit("not_json"))
         .when(missing, F.lit("missing_field"))
     )
-    return reason, parsed
 
 
 def envelope_leaves(parsed: Column) -> list[Column]:
@@ -87,17 +91,16 @@ def envelope_leaves(parsed: Column) -> list[Column]:
 def decode_payloads(records: DataFrame, longer_than: int = MIN_PAYLOAD_BYTES) -> DataFrame:
     """Records past the length guard, each with ``reason`` and the envelope leaves.
 
-    Keeps the record columns.  ``reason`` is null for valid envelopes; the leaves
-    are null for the others.  The length test runs before any parsing.
+    Keeps the record columns.  ``reason`` is null for valid envelopes; the
+    leaves are meaningful only for those.  The length test runs before any
+    parsing, and the parse and the checks run once per record even when a
+    later filter keeps only valid (or only invalid) rows.
     """
+    columns = records.columns
     guarded = records.where(pl.is_longer_than("value", longer_than))
-    reason, parsed = envelope_reason("value")
-    leaves = envelope_leaves(parsed)
-    return guarded.select(
-        "*",
-        reason.alias("reason"),
-        *[F.when(reason.isNull(), c).alias(n) for c, n in zip(leaves, ENVELOPE_LEAVES)],
-    )
+    parsed = with_column_once(guarded, "_envelope", parse_envelope("value"))
+    checked = with_column_once(parsed, "reason", envelope_reason(F.col("value"), F.col("_envelope")))
+    return checked.select(*columns, "reason", *envelope_leaves(F.col("_envelope")))
 
 
 def valid_envelopes(decoded: DataFrame) -> DataFrame:

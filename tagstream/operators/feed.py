@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from tagstream.functions import payloads as pl
 from tagstream.functions.feedtime import parse_feed_time
+from tagstream.operators.evaluate import with_column_once
 from tagstream.schemas import WHITESPACE_CLASS
 
 _FIELDS = [
@@ -76,10 +77,12 @@ def _status_struct(p: Column) -> list[Column]:
 def classify_feed_lines(lines: DataFrame) -> DataFrame:
     """Every feed line with ``kind``, ``reason`` and the parsed status columns.
 
-    Status columns are set only for posts.  Keeps line_id and received_at.
+    Status columns are meaningful only for posts.  Keeps line_id, received_at
+    and value.  The JSON is parsed once per line.
     """
     value = F.col("value")
-    p = F.from_json(value, pl.variant_fields_ddl(_FIELDS))
+    parsed = with_column_once(lines, "_post", F.from_json(value, pl.variant_fields_ddl(_FIELDS)))
+    p = F.col("_post")
     is_object = pl.is_single_json_object(value)
     blank = F.coalesce(value.rlike("^" + WHITESPACE_CLASS + "*$"), F.lit(True))
     control = blank | (is_object & (p.getField("delete").isNotNull() | p.getField("limit").isNotNull()))
@@ -97,15 +100,20 @@ def classify_feed_lines(lines: DataFrame) -> DataFrame:
             F.lit("bad_counter"),
         )
     )
-    kind = F.when(control, F.lit("control")).when(reason.isNull(), F.lit("post")).otherwise(F.lit("quarantined"))
-    status = _status_struct(p)
-    return lines.select(
+    verdict = F.when(control, F.struct(F.lit("control").alias("kind"), F.lit(None).cast("string").alias("reason"))).otherwise(
+        F.struct(
+            F.when(reason.isNull(), F.lit("post")).otherwise(F.lit("quarantined")).alias("kind"),
+            reason.alias("reason"),
+        )
+    )
+    judged = with_column_once(parsed, "_verdict", verdict)
+    return judged.select(
         "line_id",
         "received_at",
         "value",
-        kind.alias("kind"),
-        F.when(~control, reason).alias("reason"),
-        *[F.when(kind == F.lit("post"), c).alias(n) for c, n in zip(status, STATUS_COLUMNS)],
+        F.col("_verdict.kind").alias("kind"),
+        F.col("_verdict.reason").alias("reason"),
+        *_status_struct(p),
     )
 
 

@@ -13,11 +13,11 @@ Plan shape, for a table far larger than memory:
    aggregation is partial before the shuffle, so an id repeated many times
    costs one row per task.
 2. A capped search (:func:`newest_matches`) cuts the newest ``n`` with a
-   bounded top-n, brings those ``n`` ids to the driver (``n`` is the
-   caller's cap, a proven bound) and fetches the chosen copies of just those
-   ids with an ``IN`` filter.  Spark pushes that filter into the Parquet
-   scan as an id range, and ids rise with posting time, so the second scan
-   reads only the row groups of the newest posts.
+   bounded top-n and brings those ``n`` ids to the driver (``n`` is the
+   caller's cap, a proven bound).  The chosen copies of just those ids are
+   then fetched with an id-range filter, which Spark pushes into the Parquet
+   scan (ids rise with posting time, so only the row groups of the newest
+   posts are read), and a broadcast semi-join with the ``n`` ids.
 """
 
 from __future__ import annotations
@@ -46,7 +46,7 @@ def copy_order() -> Column:
         F.col("retweet_count"),
         F.col("favorite_count"),
         F.col("created_at"),
-        F.md5(F.col("text").cast("binary")),
+        F.unhex(F.md5(F.col("text").cast("binary"))),
     )
 
 
@@ -95,7 +95,9 @@ def newest_matches(statuses: DataFrame, term: str = FLU, n: int = 5000) -> DataF
     ids = [row["id"] for row in newest_match_ids(statuses, term, n).select("id").collect()]
     if not ids:
         return statuses.where(F.lit(False))
-    copies = statuses.where(F.col("id").isin(ids))
+    wanted = statuses.sparkSession.createDataFrame([(i,) for i in ids], "id bigint")
+    in_range = statuses.where(F.col("id").between(min(ids), max(ids)))
+    copies = in_range.join(F.broadcast(wanted), "id", "left_semi")
     columns = statuses.columns
     chosen = copies.groupBy("id").agg(F.max_by(F.struct(*[F.col(c) for c in columns]), copy_order()).alias("r"))
     return chosen.select("r.*")

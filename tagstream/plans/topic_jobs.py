@@ -17,6 +17,7 @@ from tagstream.operators import audit
 from tagstream.operators.envelopes import (
     decode_payloads,
     envelope_reason,
+    parse_envelope,
     quarantined,
     strict_envelopes,
     valid_envelopes,
@@ -196,10 +197,10 @@ def topic_row_counts(spark: SparkSession, tables_dir: str, topic: str = TOPIC) -
     """One row: all_records, collected (past the length guard), valid (decoded envelopes)."""
     records = _records(spark, tables_dir, [topic])
     reason_col = F.col("reason")
-    reason, _ = envelope_reason("value")
+    collected = pl.is_longer_than("value", MIN_PAYLOAD_BYTES)
     decoded = records.select(
-        pl.is_longer_than("value", MIN_PAYLOAD_BYTES).alias("collected"),
-        F.when(pl.is_longer_than("value", MIN_PAYLOAD_BYTES), reason).alias("reason"),
+        collected.alias("collected"),
+        F.when(collected, envelope_reason(F.col("value"), parse_envelope("value"))).alias("reason"),
     )
     return decoded.agg(
         F.count(F.lit(1)).alias("all_records"),

@@ -1,0 +1,20 @@
+"""Spread an under-split input across the cluster's cores.
+
+Parquet splits at row-group boundaries, so a small table stored as one row
+group is read by one task, and the regex and JSON work on it would run on one
+core.  When a scan yields fewer partitions than the cluster has task slots,
+a round-robin repartition spreads the rows; on large inputs the scan already
+has more splits than slots and nothing changes.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """``df`` with at least ``min_partitions`` partitions (default: the cluster's parallelism)."""
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)

@@ -10,12 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tagstream.schemas import FEED_LINE, STATUS
+from tagstream.sources.balance import spread
 from tagstream.sources.paths import stream_path
 
 
 def read_statuses(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """The landed status table at ``path`` (Parquet or JSON)."""
-    return spark.read.format(fmt).schema(STATUS).load(path)
+    """The landed status table at ``path`` (Parquet or JSON), spread over the cluster's cores."""
+    return spread(spark.read.format(fmt).schema(STATUS).load(path))
 
 
 def status_stream(
@@ -34,8 +35,8 @@ def status_stream(
 
 
 def read_feed_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Raw feed lines (line_id, received_at, value) stored as Parquet."""
-    return spark.read.schema(FEED_LINE).parquet(path)
+    """Raw feed lines (line_id, received_at, value) stored as Parquet, spread over the cluster's cores."""
+    return spread(spark.read.schema(FEED_LINE).parquet(path))
 
 
 def feed_line_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:

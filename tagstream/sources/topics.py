@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from tagstream.operators.filters import topics_filter
 from tagstream.schemas import RECORD
+from tagstream.sources.balance import spread
 from tagstream.sources.paths import stream_path
 
 RECORD_COLUMNS = [f.name for f in RECORD.fields]
@@ -58,7 +59,7 @@ def topic_scan(
     """
     names = list(topics)
     if transport == "files":
-        return topics_filter(_records(spark.read.schema(RECORD).parquet(location)), names)
+        return spread(topics_filter(_records(spark.read.schema(RECORD).parquet(location)), names))
     if transport == "kafka":
         opts = kafka_options(location, names, "earliest")
         opts["endingOffsets"] = "latest"
