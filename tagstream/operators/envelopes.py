@@ -88,19 +88,46 @@ def envelope_leaves(parsed: Column) -> list[Column]:
     return [e.alias(n) for e, n in zip(exprs, ENVELOPE_LEAVES)]
 
 
-def decode_payloads(records: DataFrame, longer_than: int = MIN_PAYLOAD_BYTES) -> DataFrame:
+def decode_payloads(
+    records: DataFrame, longer_than: int = MIN_PAYLOAD_BYTES, keep_parsed: bool = False
+) -> DataFrame:
     """Records past the length guard, each with ``reason`` and the envelope leaves.
 
-    Keeps the record columns.  ``reason`` is null for valid envelopes; the
-    leaves are meaningful only for those.  The length test runs before any
-    parsing, and the parse and the checks run once per record even when a
-    later filter keeps only valid (or only invalid) rows.
+    Keeps the record columns (and, with ``keep_parsed``, the parsed fields as
+    ``envelope``).  ``reason`` is null for valid envelopes; the leaves are
+    meaningful only for those.  The length test runs before any parsing, and
+    the parse and the checks run once per record even when a later filter
+    keeps only valid (or only invalid) rows.
     """
     columns = records.columns
     guarded = records.where(pl.is_longer_than("value", longer_than))
     parsed = with_column_once(guarded, "_envelope", parse_envelope("value"))
     checked = with_column_once(parsed, "reason", envelope_reason(F.col("value"), F.col("_envelope")))
-    return checked.select(*columns, "reason", *envelope_leaves(F.col("_envelope")))
+    extra = [F.col("_envelope").alias("envelope")] if keep_parsed else []
+    return checked.select(*columns, "reason", *envelope_leaves(F.col("_envelope")), *extra)
+
+
+def reencode_envelope(parsed: Column) -> Column:
+    """JSON bytes of a parsed envelope with only the envelope fields kept.
+
+    Leaves are copied as they were (a JSON null stays null, an absent leaf
+    stays absent, every value keeps its JSON type); fields outside the
+    envelope, such as user.time_zone, are dropped.
+    """
+    user = parsed.getField("user")
+    location = parsed.getField("location")
+
+    def sub(v: Column, name: str) -> Column:
+        return F.variant_get(v, f"$.{name}", "variant").alias(name)
+
+    envelope = F.struct(
+        F.struct(*[sub(user, n) for n in ("id", "name", "screen_name", "profile_image_url")]).alias("user"),
+        F.struct(sub(location, "lat"), sub(location, "lon")).alias("location"),
+        parsed.getField("id").alias("id"),
+        parsed.getField("created_at").alias("created_at"),
+        parsed.getField("text").alias("text"),
+    )
+    return F.to_json(envelope).cast("binary")
 
 
 def valid_envelopes(decoded: DataFrame) -> DataFrame:

@@ -22,11 +22,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tagstream.functions.tags import has_whole_tag, hashtag_label
-from tagstream.operators.envelopes import decode_payloads, quarantined, valid_envelopes
+from tagstream.operators.envelopes import decode_payloads, quarantined, reencode_envelope, valid_envelopes
 from tagstream.operators.feed import STATUS_COLUMNS, classify_feed_lines, feed_quarantine
 from tagstream.operators.tables import flatten_envelope
 from tagstream.schemas import FLU, LEAGUES
-from tagstream.functions import envelope as env
 from tagstream.sources.statuses import feed_line_stream, status_stream
 from tagstream.sources.topics import topic_subscribe
 from tagstream.streaming.runner import drain
@@ -119,23 +118,11 @@ def relay_writers(
     target_topic: str = "Twitter-replay",
     max_files_per_trigger: int | None = None,
 ) -> list[DataStreamWriter]:
-    """Relay a topic's valid envelopes to another topic, re-encoded with only the envelope fields."""
-    decoded = decoded_stream(spark, location, topic, max_files_per_trigger)
-    envelope = F.struct(
-        F.struct(
-            F.col("user_id").alias("id"),
-            F.col("user_name").alias("name"),
-            F.col("user_screen_name").alias("screen_name"),
-            F.col("user_profile_image_url").alias("profile_image_url"),
-        ).alias("user"),
-        F.struct(F.col("location_lat").alias("lat"), F.col("location_lon").alias("lon")).alias("location"),
-        F.col("id"),
-        F.col("created_at"),
-        F.col("text"),
-    )
+    """Relay a topic's valid envelopes to another topic, keeping only the envelope fields."""
+    decoded = decode_payloads(topic_subscribe(spark, location, [topic], max_files_per_trigger=max_files_per_trigger), keep_parsed=True)
     messages = valid_envelopes(decoded).select(
         F.lit(None).cast("binary").alias("key"),
-        env.json_encode(envelope).alias("value"),
+        reencode_envelope(F.col("envelope")).alias("value"),
         F.lit(target_topic).alias("topic"),
     )
     return [

@@ -136,3 +136,21 @@ def test_quarantine_and_valid_split_the_guarded_records(spark):
     decoded = decode_payloads(records(spark, [record(p, i) for i, p in enumerate(payloads)]))
     assert sorted(r.offset for r in valid_envelopes(decoded).collect()) == [0, 2]
     assert [(r.offset, r.reason) for r in quarantined(decoded).collect()] == [(1, "not_json")]
+
+
+def test_relay_keeps_leaves_and_drops_extra_fields(spark):
+    # Made-up envelopes from two writer styles, one without user.name and with an extra time zone.
+    full = envelope_json("a #NFL")
+    partial = (
+        b'{"user" : {"id" : "7", "screen_name" : "s", "profile_image_url" : null, "time_zone" : "Lima"}, '
+        b'"location" : {"lat" : "0.0", "lon" : "0.0"}, "id" : "12", "created_at" : "c", "text" : "b \\u00e9"}'
+    )
+    from tagstream.operators.envelopes import reencode_envelope
+
+    recs = records(spark, [record(full, 0), record(partial, 1)])
+    out = valid_envelopes(decode_payloads(recs, keep_parsed=True)).select("offset", reencode_envelope(F.col("envelope")).alias("v"))
+    got = {r.offset: json.loads(bytes(r.v)) for r in out.collect()}
+    assert got[0] == json.loads(full)
+    want = json.loads(partial)
+    del want["user"]["time_zone"]
+    assert got[1] == want
