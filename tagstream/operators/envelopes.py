@@ -156,3 +156,15 @@ def strict_envelopes(decoded: DataFrame) -> DataFrame:
     return decoded.where(
         F.when(F.col("reason").isNull(), F.lit(True)).otherwise(F.raise_error(message).cast("boolean"))
     )
+
+
+def decode_envelopes(records: DataFrame, strict: bool = True, longer_than: int = MIN_PAYLOAD_BYTES) -> DataFrame:
+    """Decode a topic's payloads into envelope rows (partition, offset and the nine leaves).
+
+    Payloads of ``longer_than`` bytes or fewer are skipped.  ``strict`` fails
+    the job on the first longer payload that is not an envelope; otherwise
+    such payloads are left out (see :func:`quarantined` to list them).
+    """
+    decoded = decode_payloads(records, longer_than)
+    kept = strict_envelopes(decoded) if strict else valid_envelopes(decoded)
+    return kept.select("partition", "offset", *ENVELOPE_LEAVES)

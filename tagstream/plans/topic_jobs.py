@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 
 from tagstream.functions import payloads as pl
 from tagstream.operators import audit
+from tagstream.operators.dumps import in_log_order, payload_texts, record_lines
 from tagstream.operators.envelopes import (
     decode_payloads,
     envelope_reason,
     parse_envelope,
     quarantined,
-    strict_envelopes,
+    decode_envelopes,
     valid_envelopes,
 )
 from tagstream.operators.filters import payload_length_filter as length_filter
@@ -176,8 +177,7 @@ def decode_envelopes_lenient(
 
 def decode_envelopes_strict(spark: SparkSession, tables_dir: str, topic: str = TOPIC) -> DataFrame:
     """Valid envelopes as rows of leaves; the job fails on the first invalid payload past the length guard."""
-    decoded = decode_payloads(_records(spark, tables_dir, [topic]))
-    return strict_envelopes(decoded).select("partition", "offset", *ENVELOPE_LEAVES)
+    return decode_envelopes(_records(spark, tables_dir, [topic]), strict=True)
 
 
 def quarantined_payloads(spark: SparkSession, tables_dir: str, topic: str = TOPIC) -> DataFrame:
@@ -228,11 +228,8 @@ def raw_topic_dump(
     Returns topic, partition, offset, value (invalid UTF-8 replaced by U+FFFD,
     null kept null).
     """
-    rows = _records(spark, tables_dir, topics).select(
-        "topic", "partition", "offset", pl.readable_text("value").alias("value")
-    )
-    ordered = rows.orderBy("topic", "partition", "offset")
-    write_text_lines(ordered, "value", out or new_run_folder(spark, "raw-topic-dump"))
+    rows = payload_texts(_records(spark, tables_dir, topics))
+    write_text_lines(in_log_order(rows), "value", out or new_run_folder(spark, "raw-topic-dump"))
     return rows
 
 
@@ -244,12 +241,6 @@ def record_dump(
     Returns topic, partition, offset, line; the lines are also written to a
     text sink in log order.  A null key or value reads ``null``.
     """
-    line = F.format_string(
-        "offset = %d, key = %s, value = %s",
-        F.col("offset"),
-        pl.readable_text("key"),
-        pl.readable_text("value"),
-    )
-    rows = _records(spark, tables_dir, topics).select("topic", "partition", "offset", line.alias("line"))
-    write_text_lines(rows.orderBy("topic", "partition", "offset"), "line", out or new_run_folder(spark, "record-dump"))
+    rows = record_lines(_records(spark, tables_dir, topics))
+    write_text_lines(in_log_order(rows), "line", out or new_run_folder(spark, "record-dump"))
     return rows
