@@ -9,7 +9,6 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tagstream.functions import envelope as env
 from tagstream.functions.tags import hashtag_label, hashtag_tokens as token_list, relevant_hashtags as tag_list

@@ -28,7 +28,6 @@ from tagstream.operators.tables import flatten_envelope
 from tagstream.schemas import FLU, LEAGUES
 from tagstream.sources.statuses import feed_line_stream, status_stream
 from tagstream.sources.topics import topic_subscribe
-from tagstream.streaming.runner import drain
 
 QUARANTINE_COLUMNS = ["topic", "partition", "offset", "value", "reason"]
 
@@ -245,6 +244,15 @@ def feed_landing_writers(
 
 
 def drain_all(writers: list[DataStreamWriter]) -> None:
-    """Drain several queries of one job, one after another."""
-    for writer in writers:
-        drain(writer)
+    """Drain the queries of one job side by side: start all, then wait for all.
+
+    Raises if any query failed, after stopping the others.
+    """
+    queries = [w.trigger(availableNow=True).start() for w in writers]
+    try:
+        for query in queries:
+            query.awaitTermination()
+    finally:
+        for query in queries:
+            if query.isActive:
+                query.stop()
