@@ -21,7 +21,7 @@ def test_record_lines(spark):
     assert got[4] == "offset = 4, key = null, value = null"
     assert got[5] == "offset = 5, key = null, value = "
     assert got[6] == "offset = 6, key = null, value = a\nb"
-    assert got[7] == "offset = 7, key = null, value = ok�ok"
+    assert got[7] == "offset = 7, key = null, value = ok\ufffdok"
 
 
 def test_payload_text_export_in_log_order(spark, scratch):

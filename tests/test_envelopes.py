@@ -46,7 +46,7 @@ def test_created_at_is_utc_whatever_the_session_zone(spark):
 
 def test_round_trip_keeps_ids_and_text_exactly(spark):
     # Made-up texts with quotes, backslashes, newlines, emoji and odd spaces.
-    texts = ['say "hi" \\ there', "line1\nline2\r\n", "emoji 😀 #NFL", "tab\tand　space", ""]
+    texts = ['say "hi" \\ there', "line1\nline2\r\n", "emoji \U0001F600 #NFL", "tab\tand\u3000space", ""]
     rows = [status(9007199254740993 + i, t, geo=(1.5, -2.25) if i % 2 else None) for i, t in enumerate(texts)]
     rows.append(status(42, None, author=user(9007199254740995, name=None)))
     src = statuses(spark, rows)
@@ -85,17 +85,17 @@ def test_other_writers_styles_decode_alike(spark):
         b'"location" : {"lon" : "0", "lat" : "0"}, "user" : {"screen_name" : "user_7", "id" : "7", '
         b'"name" : "Sam", "profile_image_url" : "https:\\/\\/img.example.com\\/7.png", "time_zone" : "Berlin"}}'
     )
-    escaped = envelope_json("gö #NFL").decode().replace("ö", "\\u00f6").encode()
+    escaped = envelope_json("g\u00f6 #NFL").decode().replace("\u00f6", "\\u00f6").encode()
     got = decoded_rows(spark, [compact, spaced, escaped])
     assert got[0].reason is None and got[1].reason is None and got[2].reason is None
     fields = ["id", "created_at", "text", "user_id", "user_name", "user_screen_name", "user_profile_image_url",
               "location_lat", "location_lon"]
     assert [getattr(got[0], f) for f in fields] == [getattr(got[1], f) for f in fields]
-    assert got[2].text == "gö #NFL"
+    assert got[2].text == "g\u00f6 #NFL"
 
 
 def test_length_guard_counts_bytes(spark):
-    payloads = [b"x" * 50, b"x" * 51, ("é" * 25).encode(), ("é" * 26).encode(), None, b""]
+    payloads = [b"x" * 50, b"x" * 51, ("\u00e9" * 25).encode(), ("\u00e9" * 26).encode(), None, b""]
     recs = records(spark, [record(p, i) for i, p in enumerate(payloads)])
     kept = sorted(r.offset for r in payload_length_filter(recs).collect())
     assert kept == [1, 3]

@@ -14,7 +14,7 @@ def post(**over):
         "created_at": "Wed Nov 01 00:04:52 +0000 2017",
         "id": 925593986579333121,
         "id_str": "925593986579333121",
-        "text": "café #NFL\nsecond line",
+        "text": "caf\u00e9 #NFL\nsecond line",
         "source": "web",
         "retweet_count": 2,
         "favorite_count": 3,
@@ -69,7 +69,7 @@ def test_post_fields(spark):
     assert len(rows) == 3
     for r in rows:
         assert r.id == 925593986579333121
-        assert r.text == "café #NFL\nsecond line"
+        assert r.text == "caf\u00e9 #NFL\nsecond line"
         assert r.created_at.isoformat().startswith("2017-11-01T00:04:52")
         assert (r.retweet_count, r.favorite_count) == (2, 3)
         assert (r.geo.lat, r.geo.lon) == (1.5, 0.0)
