@@ -10,37 +10,39 @@ from tagstream.session import new_run_folder, table_path
 from tagstream.sources.statuses import read_feed_lines
 
 
-def materialise_feed(lines: DataFrame, path: str) -> None:
-    """Parse feed lines once and write them to ``path`` split by kind.
+def materialise_feed(lines: DataFrame, path: str) -> DataFrame:
+    """Parse feed lines once, write them to ``path`` split by kind, and return them.
 
     ``kind=post`` is the status table (with line_id), ``kind=quarantined``
     the malformed lines with line_id, reason and value, ``kind=control`` the
     line ids of keep-alives and control objects.
     """
     classified = classify_feed_lines(lines)
-    classified.select(
+    written = classified.select(
         "kind",
         "line_id",
         *STATUS_COLUMNS,
         "reason",
         F.when(F.col("kind") == F.lit("quarantined"), F.col("value")).alias("value"),
-    ).write.partitionBy("kind").parquet(path)
+    )
+    written.write.partitionBy("kind").parquet(path)
+    return lines.sparkSession.read.schema(written.schema).parquet(path)
 
 
-def feed_statuses(spark: SparkSession, path: str) -> DataFrame:
+def feed_statuses(feed: DataFrame) -> DataFrame:
     """The status table of a materialised feed."""
-    return spark.read.parquet(path).where(F.col("kind") == "post").select(*STATUS_COLUMNS)
+    return feed.where(F.col("kind") == "post").select(*STATUS_COLUMNS)
 
 
-def feed_quarantine(spark: SparkSession, path: str) -> DataFrame:
+def feed_quarantine(feed: DataFrame) -> DataFrame:
     """The quarantined lines of a materialised feed: line_id, reason, value."""
-    return spark.read.parquet(path).where(F.col("kind") == "quarantined").select("line_id", "reason", "value")
+    return feed.where(F.col("kind") == "quarantined").select("line_id", "reason", "value")
 
 
-def feed_counts(spark: SparkSession, path: str) -> DataFrame:
+def feed_counts(feed: DataFrame) -> DataFrame:
     """One row: posts, control and quarantined lines of a materialised feed."""
     kind = F.col("kind")
-    return spark.read.parquet(path).agg(
+    return feed.agg(
         F.count_if(kind == "post").alias("posts"),
         F.count_if(kind == "control").alias("control"),
         F.count_if(kind == "quarantined").alias("quarantined"),
@@ -53,12 +55,10 @@ def feed_to_statuses(spark: SparkSession, tables_dir: str, out: str | None = Non
     Control lines give no row; malformed lines are kept aside with a reason.
     """
     out = out or new_run_folder(spark, "feed")
-    materialise_feed(read_feed_lines(spark, table_path(tables_dir, "feed_lines")), out)
-    return feed_statuses(spark, out)
+    return feed_statuses(materialise_feed(read_feed_lines(spark, table_path(tables_dir, "feed_lines")), out))
 
 
 def feed_line_counts(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """How the feed's lines split: posts, control lines, quarantined lines (one row)."""
     out = out or new_run_folder(spark, "feed")
-    materialise_feed(read_feed_lines(spark, table_path(tables_dir, "feed_lines")), out)
-    return feed_counts(spark, out)
+    return feed_counts(materialise_feed(read_feed_lines(spark, table_path(tables_dir, "feed_lines")), out))

@@ -48,8 +48,8 @@ def _valid(spark: SparkSession, tables_dir: str, topic: str = TOPIC) -> DataFram
 # --- the replay: decode once, keep the league table and the quarantine ------------------
 
 
-def materialise_replay(records: DataFrame, path: str, tags: Iterable[str] = LEAGUES) -> None:
-    """Decode a replay once and write it to ``path``, split by outcome.
+def materialise_replay(records: DataFrame, path: str, tags: Iterable[str] = LEAGUES) -> DataFrame:
+    """Decode a replay once, write it to ``path`` split by outcome, and return it.
 
     ``outcome=valid`` holds the league table (partition, offset and the nine
     columns); ``outcome=quarantined`` holds the invalid payloads with their
@@ -59,7 +59,7 @@ def materialise_replay(records: DataFrame, path: str, tags: Iterable[str] = LEAG
     decoded = decode_payloads(records)
     valid = F.col("reason").isNull()
     league = [F.when(valid, c).alias(n) for c, n in zip(league_table_columns(tuple(tags)), LEAGUE_TABLE_COLUMNS)]
-    decoded.select(
+    written = decoded.select(
         F.when(valid, F.lit("valid")).otherwise(F.lit("quarantined")).alias("outcome"),
         "topic",
         "partition",
@@ -67,19 +67,19 @@ def materialise_replay(records: DataFrame, path: str, tags: Iterable[str] = LEAG
         *league,
         F.when(~valid, F.col("value")).alias("value"),
         "reason",
-    ).write.partitionBy("outcome").parquet(path)
+    )
+    written.write.partitionBy("outcome").parquet(path)
+    return records.sparkSession.read.schema(written.schema).parquet(path)
 
 
-def replay_league_table(spark: SparkSession, path: str) -> DataFrame:
+def replay_league_table(replay: DataFrame) -> DataFrame:
     """The league table part of a materialised replay."""
-    return spark.read.parquet(path).where(F.col("outcome") == "valid").select("partition", "offset", *LEAGUE_TABLE_COLUMNS)
+    return replay.where(F.col("outcome") == "valid").select("partition", "offset", *LEAGUE_TABLE_COLUMNS)
 
 
-def replay_quarantine(spark: SparkSession, path: str) -> DataFrame:
-    """The quarantine part of a materialised replay: partition, offset, value, reason."""
-    return spark.read.parquet(path).where(F.col("outcome") == "quarantined").select(
-        "topic", "partition", "offset", "value", "reason"
-    )
+def replay_quarantine(replay: DataFrame) -> DataFrame:
+    """The quarantine part of a materialised replay: topic, partition, offset, value, reason."""
+    return replay.where(F.col("outcome") == "quarantined").select("topic", "partition", "offset", "value", "reason")
 
 
 def league_leaderboard(
@@ -93,8 +93,8 @@ def league_leaderboard(
     league table's label column only.
     """
     out = out or new_run_folder(spark, "league-leaderboard")
-    materialise_replay(_records(spark, tables_dir, [topic]), out, tags)
-    return lb.league_leaderboard_from_table(replay_league_table(spark, out))
+    replay = materialise_replay(_records(spark, tables_dir, [topic]), out, tags)
+    return lb.league_leaderboard_from_table(replay_league_table(replay))
 
 
 def hashtag_counts(spark: SparkSession, tables_dir: str, topic: str = TOPIC, tags: Iterable[str] = LEAGUES) -> DataFrame:
@@ -137,7 +137,7 @@ def league_table_export(
     out = out or new_run_folder(spark, "league-table")
     table = flatten_envelope(_valid(spark, tables_dir, topic), tuple(tags), keep=("partition", "offset"))
     table.write.parquet(out)
-    return spark.read.parquet(out)
+    return spark.read.schema(table.schema).parquet(out)
 
 
 def league_table_shape(spark: SparkSession, tables_dir: str, topic: str = TOPIC) -> DataFrame:
