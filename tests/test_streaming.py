@@ -155,3 +155,16 @@ def test_windowed_counts_match_batch_for_closed_windows(spark, tables, scratch):
     joined = got.join(batch, ["window_start", "hashtags"], "left")
     # A closed window never counts more than the batch; rows later than the watermark are dropped.
     assert joined.where(batch["count"].isNull() | (got["count"] > batch["count"])).count() == 0
+
+
+def test_landing_reads_json_files_with_the_declared_schema(spark, tables, scratch):
+    src = spark.read.schema(STATUS).parquet(f"{tables['sf0.001']}/statuses.parquet")
+    landing, sink, ckpt = (f"{scratch}/{n}" for n in ("landing", "sink", "ckpt"))
+    first, second = split_by_time(src, "created_at")
+    first.repartition(2).write.json(f"{landing}/a")
+    drain(cs.landing_writer(spark, f"{landing}/*", sink, ckpt, fmt="json"))
+    second.repartition(2).write.json(f"{landing}/b")
+    drain(cs.landing_writer(spark, f"{landing}/*", sink, ckpt, fmt="json"))
+    got = spark.read.parquet(sink)
+    assert got.schema == STATUS or got.schema.simpleString() == STATUS.simpleString()
+    assert Counter(map(str, got.collect())) == Counter(map(str, src.collect()))
