@@ -8,10 +8,11 @@ favorite_count.  Whether a status matches is decided on that copy.
 Plan shape, for a table far larger than memory:
 
 1. :func:`best_copies` groups by id.  Every row crosses the shuffle as id,
-   counters and a match flag; only matching copies carry the columns a
-   report asks for, so non-matching text never leaves its task.  The
-   aggregation is partial before the shuffle, so an id repeated many times
-   costs one row per task.
+   its copy-order key (counters, posting time, a 16-byte text digest) and a
+   match flag; only matching copies carry the columns a report asks for, so
+   non-matching text never leaves its task.  Spark runs this ``max_by`` as a
+   sort-based aggregation (its buffer is not fixed-width), partial before
+   the shuffle, so an id repeated many times costs one row per task.
 2. A capped search (:func:`newest_matches`) cuts the newest ``n`` with a
    bounded top-n and brings those ``n`` ids to the driver (``n`` is the
    caller's cap, a proven bound).  The chosen copies of just those ids are
