@@ -55,10 +55,19 @@ def has_whole_tag(text: Column | str, tags: Iterable[str] = LEAGUES) -> Column:
     """True when ``text`` holds one of ``tags`` as a whole tag (case ignored).
 
     Null text gives false, so the expression can be used directly as a filter
-    and never lets a null through.
+    and never lets a null through.  When every tag starts with the same
+    caseless character ('#'), a byte search for it runs first and the regex
+    only scans texts that contain it.
     """
     col = F.col(text) if isinstance(text, str) else text
-    return F.coalesce(col.rlike(whole_tag_pattern(tags)), F.lit(False))
+    tags = validate_tags(tags)
+    match = col.rlike(whole_tag_pattern(tags))
+    firsts = {t[0] for t in tags}
+    if len(firsts) == 1:
+        first = firsts.pop()
+        if first.lower() == first.upper():
+            match = col.contains(first) & match
+    return F.coalesce(match, F.lit(False))
 
 
 def tokens(text: Column | str) -> Column:
