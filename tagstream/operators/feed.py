@@ -100,19 +100,19 @@ def classify_feed_lines(lines: DataFrame) -> DataFrame:
             F.lit("bad_counter"),
         )
     )
-    verdict = F.when(control, F.struct(F.lit("control").alias("kind"), F.lit(None).cast("string").alias("reason"))).otherwise(
+    outcome = F.when(control, F.struct(F.lit("control").alias("kind"), F.lit(None).cast("string").alias("reason"))).otherwise(
         F.struct(
             F.when(reason.isNull(), F.lit("post")).otherwise(F.lit("quarantined")).alias("kind"),
             reason.alias("reason"),
         )
     )
-    judged = with_column_once(parsed, "_verdict", verdict)
-    return judged.select(
+    decided = with_column_once(parsed, "_outcome", outcome)
+    return decided.select(
         "line_id",
         "received_at",
         "value",
-        F.col("_verdict.kind").alias("kind"),
-        F.col("_verdict.reason").alias("reason"),
+        F.col("_outcome.kind").alias("kind"),
+        F.col("_outcome.reason").alias("reason"),
         *_status_struct(p),
     )
 

@@ -14,7 +14,7 @@ Plan shape, for a table far larger than memory:
    sort-based aggregation (its buffer is not fixed-width), partial before
    the shuffle, so an id repeated many times costs one row per task.
 2. A capped search (:func:`newest_matches`) cuts the newest ``n`` with a
-   bounded top-n and brings those ``n`` ids to the driver (``n`` is the
+   bounded top-n and brings those ``n`` ids to the Spark driver (``n`` is the
    caller's cap, a proven bound).  The chosen copies of just those ids are
    then fetched with an id-range filter, which Spark pushes into the Parquet
    scan (ids rise with posting time, so only the row groups of the newest
@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from tagstream.functions.tags import has_whole_tag
 from tagstream.schemas import FLU
 
-# A capped search brings at most this many ids to the driver.
+# A capped search brings at most this many ids to the Spark driver.
 MAX_CAPPED_IDS = 1_000_000
 
 

@@ -1,4 +1,4 @@
-"""Reference SQL kept beside the jobs, one ``<job name>.sql`` file per job.
+"""SQL statements of what jobs return, kept beside them, one ``<job name>.sql`` file per job.
 
 Each file states in plain SQL (DuckDB dialect, over views named after the
 tables: statuses, topic_records, feed_lines) what its job returns.  The test
@@ -12,6 +12,6 @@ from pathlib import Path
 SQL_DIR = Path(__file__).resolve().parent
 
 
-def load_reference_sql() -> dict[str, str]:
-    """Job name -> reference SQL text, for every ``.sql`` file beside the jobs."""
+def load_expected_sql() -> dict[str, str]:
+    """Job name -> SQL text, for every ``.sql`` file beside the jobs."""
     return {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}

@@ -4,7 +4,7 @@ WITH lines AS (
          regexp_matches(value, '^[\x{09}-\x{0D}\x{1C}-\x{20}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]*$') AS blank,
          CASE WHEN json_valid(value) THEN json_type(value) = 'OBJECT' ELSE false END AS is_object
   FROM feed_lines
-), judged AS (
+), classified AS (
   SELECT *,
          CASE
            WHEN blank THEN 'control'
@@ -44,9 +44,9 @@ WITH lines AS (
           'friends_count': TRY_CAST(json_extract_string(value, '$.user.friends_count') AS BIGINT),
           'location': json_extract_string(value, '$.user.location'),
           'time_zone': json_extract_string(value, '$.user.time_zone')} AS "user"
-  FROM judged
+  FROM classified
   WHERE kind = 'post'
 )
 SELECT count(*) FILTER (WHERE kind = 'post') AS posts, count(*) FILTER (WHERE kind = 'control') AS control,
        count(*) FILTER (WHERE kind = 'quarantined') AS quarantined
-FROM judged
+FROM classified
