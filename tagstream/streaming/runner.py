@@ -9,8 +9,10 @@ The caller's Spark session is never stopped.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 # Micro-batch cadence of the ingest job.
@@ -18,15 +20,54 @@ BATCH_INTERVAL = "5 seconds"
 
 WriterFactory = Callable[[], DataStreamWriter]
 
+# Upper bound on state partitions for aggregates whose state is a few rows per
+# label, zone or open window.
+SMALL_STATE_PARTITIONS = 32
+
+
+def small_state_partitions(spark: SparkSession) -> int:
+    """State partitions for a stateful query whose state stays small."""
+    return max(1, min(spark.sparkContext.defaultParallelism, SMALL_STATE_PARTITIONS))
+
+
+@contextmanager
+def state_partitions(spark: SparkSession, n: int | None) -> Iterator[None]:
+    """Start stateful queries inside this block with ``n`` state partitions.
+
+    A stateful query fixes its number of state partitions (the session's
+    shuffle partitions) in its checkpoint when it first starts; restarts keep
+    it.  Aggregates with a few rows of state need few partitions, not the
+    session's default, which would cost one state-store task each per batch.
+    The session setting is restored on exit.
+    """
+    if n is None:
+        yield
+        return
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(n))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
 
 def micro_batch(writer: DataStreamWriter, interval: str = BATCH_INTERVAL) -> StreamingQuery:
     """Start ``writer`` with a processing-time trigger (a batch every ``interval``)."""
     return writer.trigger(processingTime=interval).start()
 
 
-def drain(writer: DataStreamWriter) -> StreamingQuery:
-    """Process everything available now, then stop; raises if the query failed."""
-    query = writer.trigger(availableNow=True).start()
+def drain(writer: DataStreamWriter, spark: SparkSession | None = None, partitions: int | None = None) -> StreamingQuery:
+    """Process everything available now, then stop; raises if the query failed.
+
+    With ``spark`` and ``partitions``, a new stateful query starts with that
+    many state partitions (see :func:`state_partitions`).
+    """
+    if spark is None:
+        query = writer.trigger(availableNow=True).start()
+    else:
+        with state_partitions(spark, partitions):
+            query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
     return query
 

@@ -168,3 +168,20 @@ def test_landing_reads_json_files_with_the_declared_schema(spark, tables, scratc
     got = spark.read.parquet(sink)
     assert got.schema == STATUS or got.schema.simpleString() == STATUS.simpleString()
     assert Counter(map(str, got.collect())) == Counter(map(str, src.collect()))
+
+
+def test_stateful_queries_start_with_the_given_state_partitions(spark, tables, scratch):
+    landing, sink, quarantine, ckpts = (f"{scratch}/{n}" for n in ("landing", "sink", "q", "ckpts"))
+    recs = spark.read.schema(RECORD).parquet(f"{tables['sf0.001']}/topic_records.parquet")
+    land(recs, landing, 1)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "50")
+    try:
+        cs.drain_all(cs.label_count_writers(spark, landing, sink, quarantine, ckpts), spark, 3)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "50"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    offsets = "\n".join(r.value for r in spark.read.text(f"{ckpts}/label-counts/offsets/0").collect())
+    assert '"spark.sql.shuffle.partitions":"3"' in offsets
+    want = lb.hashtag_counts(lb.league_table(recs.where("topic = 'Twitter'")))
+    assert sorted(spark.read.parquet(sink).collect()) == sorted(want.collect())
