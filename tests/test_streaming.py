@@ -185,3 +185,16 @@ def test_stateful_queries_start_with_the_given_state_partitions(spark, tables, s
     assert '"spark.sql.shuffle.partitions":"3"' in offsets
     want = lb.hashtag_counts(lb.league_table(recs.where("topic = 'Twitter'")))
     assert sorted(spark.read.parquet(sink).collect()) == sorted(want.collect())
+
+
+def test_ingest_then_replay_equals_status_leaderboard(spark, tables, scratch):
+    from tagstream.sources.topics import topic_scan
+
+    for scale in ("sf0.01", "odd"):
+        src = spark.read.schema(STATUS).parquet(f"{tables[scale]}/statuses.parquet")
+        landing, topic, tap, ckpt = (f"{scratch}/{scale}/{n}" for n in ("landing", "topic", "tap", "ckpt"))
+        land(src, landing, 3)
+        run_ingest(spark, landing, "Twitter", 0, topic, tap, ckpt)
+        replayed = lb.league_leaderboard(topic_scan(spark, topic, ["Twitter"]))
+        direct = lb.status_league_leaderboard(src)
+        assert sorted(replayed.collect()) == sorted(direct.collect()), scale
