@@ -29,16 +29,26 @@ from tagstream.sources.paths import stream_path
 RECORD_COLUMNS = [f.name for f in RECORD.fields]
 
 
-def kafka_options(bootstrap_servers: str, topics: Iterable[str], starting: str = "earliest") -> dict[str, str]:
-    """Options of a Kafka read of ``topics`` from ``starting`` offsets."""
+def kafka_options(
+    bootstrap_servers: str, topics: Iterable[str], starting: str = "earliest", min_partitions: int | None = None
+) -> dict[str, str]:
+    """Options of a Kafka read of ``topics`` from ``starting`` offsets.
+
+    ``min_partitions`` lets Spark split a topic partition's offset range over
+    several tasks when the topic has fewer partitions than the cluster has
+    task slots (the parsing that follows is CPU-heavy).
+    """
     names = list(topics)
     if not names:
         raise ValueError("at least one topic is required")
-    return {
+    opts = {
         "kafka.bootstrap.servers": bootstrap_servers,
         "subscribe": ",".join(names),
         "startingOffsets": starting,
     }
+    if min_partitions:
+        opts["minPartitions"] = str(min_partitions)
+    return opts
 
 
 def _records(df: DataFrame) -> DataFrame:
@@ -50,6 +60,7 @@ def topic_scan(
     location: str,
     topics: Iterable[str] = ("Twitter",),
     transport: str = "files",
+    min_partitions: int | None = None,
 ) -> DataFrame:
     """All records of ``topics`` present when the read starts, as a batch.
 
@@ -61,7 +72,7 @@ def topic_scan(
     if transport == "files":
         return spread(topics_filter(_records(spark.read.schema(RECORD).parquet(location)), names))
     if transport == "kafka":
-        opts = kafka_options(location, names, "earliest")
+        opts = kafka_options(location, names, "earliest", min_partitions)
         opts["endingOffsets"] = "latest"
         return _records(spark.read.format("kafka").options(**opts).load())
     raise ValueError(f"unknown transport {transport!r}")
@@ -73,6 +84,7 @@ def topic_subscribe(
     topics: Iterable[str] = ("Twitter", "testtopic"),
     transport: str = "files",
     max_files_per_trigger: int | None = None,
+    min_partitions: int | None = None,
 ) -> DataFrame:
     """Records of ``topics`` as an unbounded stream.
 
@@ -88,7 +100,7 @@ def topic_subscribe(
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
         return topics_filter(_records(reader.parquet(stream_path(location))), names)
     if transport == "kafka":
-        opts = kafka_options(location, names, "earliest")
+        opts = kafka_options(location, names, "earliest", min_partitions)
         return _records(spark.readStream.format("kafka").options(**opts).load())
     raise ValueError(f"unknown transport {transport!r}")
 
