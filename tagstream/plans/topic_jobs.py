@@ -186,6 +186,18 @@ def quarantined_payloads(spark: SparkSession, tables_dir: str, topic: str = TOPI
     return quarantined(decoded).select("partition", "offset", "value", "reason")
 
 
+def quarantine_reason_counts(spark: SparkSession, tables_dir: str, topics: Iterable[str] | None = None) -> DataFrame:
+    """Payloads past the length guard that fail to decode, per topic and reason: topic, reason, count.
+
+    Every topic of the log by default; a rising count for one topic points at
+    a producer writing bad messages.
+    """
+    path = table_path(tables_dir, "topic_records")
+    records = spark.read.schema(RECORD).parquet(path) if topics is None else _records(spark, tables_dir, topics)
+    bad = quarantined(decode_payloads(records))
+    return bad.groupBy("topic", "reason").agg(F.count(F.lit(1)).alias("count"))
+
+
 def payload_length_filter(
     spark: SparkSession, tables_dir: str, topic: str = TOPIC, longer_than: int = MIN_PAYLOAD_BYTES
 ) -> DataFrame:
