@@ -34,7 +34,7 @@ def feed_statuses(feed: DataFrame) -> DataFrame:
     return feed.where(F.col("kind") == "post").select(*STATUS_COLUMNS)
 
 
-def feed_quarantine(feed: DataFrame) -> DataFrame:
+def quarantined_part(feed: DataFrame) -> DataFrame:
     """The quarantined lines of a materialised feed: line_id, reason, value."""
     return feed.where(F.col("kind") == "quarantined").select("line_id", "reason", "value")
 
@@ -62,3 +62,12 @@ def feed_line_counts(spark: SparkSession, tables_dir: str, out: str | None = Non
     """How the feed's lines split: posts, control lines, quarantined lines (one row)."""
     out = out or new_run_folder(spark, "feed")
     return feed_counts(materialise_feed(read_feed_lines(spark, table_path(tables_dir, "feed_lines")), out))
+
+
+def feed_quarantine(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Malformed feed lines set aside by parsing: line_id, reason, value.
+
+    Reasons: not_json, bad_id, bad_created_at, bad_user, bad_counter.
+    """
+    out = out or new_run_folder(spark, "feed")
+    return quarantined_part(materialise_feed(read_feed_lines(spark, table_path(tables_dir, "feed_lines")), out))
