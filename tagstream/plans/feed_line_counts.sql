@@ -25,7 +25,7 @@ WITH lines AS (
   SELECT line_id,
          CAST(json_extract_string(value, '$.id') AS BIGINT) AS id,
          json_extract_string(value, '$.text') AS text,
-         CAST(strptime(json_extract_string(value, '$.created_at'), '%a %b %d %H:%M:%S +0000 %Y') AS TIMESTAMP) AT TIME ZONE 'UTC' AS created_at,
+         CAST(strptime(json_extract_string(value, '$.created_at'), '%a %b %d %H:%M:%S +0000 %Y') AS TIMESTAMP) AS created_at,
          TRY_CAST(json_extract_string(value, '$.retweet_count') AS BIGINT) AS retweet_count,
          TRY_CAST(json_extract_string(value, '$.favorite_count') AS BIGINT) AS favorite_count,
          json_extract_string(value, '$.source') AS source,
@@ -38,7 +38,7 @@ WITH lines AS (
           'profile_image_url': json_extract_string(value, '$.user.profile_image_url'),
           'created_at': CASE WHEN regexp_matches(json_extract_string(value, '$.user.created_at'),
                   '^(Mon|Tue|Wed|Thu|Fri|Sat|Sun) (Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec) [0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} \+0000 [0-9]{4}$')
-                THEN CAST(try_strptime(json_extract_string(value, '$.user.created_at'), '%a %b %d %H:%M:%S +0000 %Y') AS TIMESTAMP) AT TIME ZONE 'UTC' END,
+                THEN CAST(try_strptime(json_extract_string(value, '$.user.created_at'), '%a %b %d %H:%M:%S +0000 %Y') AS TIMESTAMP) END,
           'description': json_extract_string(value, '$.user.description'),
           'followers_count': TRY_CAST(json_extract_string(value, '$.user.followers_count') AS BIGINT),
           'friends_count': TRY_CAST(json_extract_string(value, '$.user.friends_count') AS BIGINT),

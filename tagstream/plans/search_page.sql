@@ -3,7 +3,7 @@ WITH best AS (
   SELECT * FROM statuses
   QUALIFY row_number() OVER (PARTITION BY id ORDER BY retweet_count DESC, favorite_count DESC, created_at DESC, md5(text) DESC) = 1
 ), page AS (
-  SELECT id, created_at, text, "user".id AS user_id
+  SELECT id, created_at AT TIME ZONE 'UTC' AS created_at, text, "user".id AS user_id
   FROM best
   WHERE regexp_matches(text, '(?i)(^|[^\pL\pN_])(#flu)($|[^\pL\pN_])')
   ORDER BY created_at DESC, id DESC
