@@ -55,7 +55,7 @@ def test_timed_run_stops_then_publishes_the_backlog(spark, tables, scratch):
     land(src, landing, 4)
     run_ingest(spark, landing, "Twitter", 1, topic, tap, ckpt, interval="1 second")
     assert read_messages(spark, topic).count() == track_filter(src).count()
-    assert spark.sparkContext._jsc is not None  # the session is still running
+    assert spark.range(3).count() == 3  # the session is still running
 
 
 def test_subscription_lands_every_record_once(spark, tables, scratch):
