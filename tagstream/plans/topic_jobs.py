@@ -25,7 +25,14 @@ from tagstream.operators.envelopes import (
 )
 from tagstream.operators.filters import payload_length_filter as length_filter
 from tagstream.operators.ranking import top_k
-from tagstream.operators.tables import first_record, flatten_envelope, head_rows, league_table_columns, log_order
+from tagstream.operators.tables import (
+    first_record,
+    flatten_envelope,
+    head_rows,
+    league_table_columns,
+    log_order,
+    table_shape,
+)
 from tagstream.plans import leaderboards as lb
 from tagstream.schemas import ENVELOPE_LEAVES, LEAGUE_TABLE_COLUMNS, LEAGUES, MIN_PAYLOAD_BYTES, RECORD
 from tagstream.session import new_run_folder, table_path
@@ -141,10 +148,8 @@ def league_table_export(
 
 
 def league_table_shape(spark: SparkSession, tables_dir: str, topic: str = TOPIC) -> DataFrame:
-    """Dimensions of the league table: n_rows (valid envelopes), n_cols (9)."""
-    return _valid(spark, tables_dir, topic).agg(F.count(F.lit(1)).alias("n_rows")).select(
-        "n_rows", F.lit(len(LEAGUE_TABLE_COLUMNS)).cast("int").alias("n_cols")
-    )
+    """Dimensions of the league table: n_rows (valid envelopes), n_cols (its 9 columns)."""
+    return table_shape(flatten_envelope(_valid(spark, tables_dir, topic)))
 
 
 def league_table_head(
