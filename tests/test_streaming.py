@@ -198,3 +198,21 @@ def test_ingest_then_replay_equals_status_leaderboard(spark, tables, scratch):
         replayed = lb.league_leaderboard(topic_scan(spark, topic, ["Twitter"]))
         direct = lb.status_league_leaderboard(src)
         assert sorted(replayed.collect()) == sorted(direct.collect()), scale
+
+
+def test_windows_close_once_and_drop_rows_later_than_the_watermark(spark, scratch):
+    from rows import status, statuses
+
+    landing, sink, ckpt = (f"{scratch}/{n}" for n in ("landing", "sink", "ckpt"))
+    early = [status(1, "#NFL", created="2017-11-01 10:05:00"), status(2, "#NFL", created="2017-11-01 10:15:00")]
+    later = [status(3, "#NBA", created="2017-11-09 12:00:00")]
+    statuses(spark, early + later).write.parquet(f"{landing}/a")
+    drain(cs.windowed_label_count_writer(spark, f"{landing}/*", sink, ckpt, lateness="2 days"))
+    statuses(spark, [status(4, "#NFL", created="2017-11-01 10:30:00")]).write.parquet(f"{landing}/b")
+    statuses(spark, [status(5, "#NBA", created="2017-11-12 00:00:00")]).write.parquet(f"{landing}/c")
+    drain(cs.windowed_label_count_writer(spark, f"{landing}/*", sink, ckpt, lateness="2 days"))
+    got = {(str(r.window_start), r.hashtags): r["count"] for r in spark.read.parquet(sink).collect()}
+    assert got[("2017-11-01 10:00:00", "#NFL")] == 2  # the late row of 10:30 is not counted
+    assert got[("2017-11-09 12:00:00", "#NBA")] == 1  # closed by the watermark of the second batch
+    assert ("2017-11-12 00:00:00", "#NBA") not in got  # still open
+    assert len(got) == spark.read.parquet(sink).count()  # each window written once
