@@ -4,20 +4,12 @@ from __future__ import annotations
 
 import pytest
 
-from tagstream.plans import feed_jobs, search_jobs, status_jobs, stream_jobs, topic_jobs
+from tagstream.__main__ import reports
 from tagstream.schemas import FEED_LINE, RECORD, STATUS
 
 ZERO_ROW = {"topic_row_counts", "league_table_shape", "search_row_counts", "feed_line_counts"}
 SKIP = {"timed_ingest_run"}
-JOBS = {
-    name: fn
-    for module in (status_jobs, search_jobs, topic_jobs, feed_jobs, stream_jobs)
-    for name, fn in vars(module).items()
-    if callable(fn)
-    and getattr(fn, "__module__", "") == module.__name__
-    and not name.startswith("_")
-    and list(fn.__code__.co_varnames[:2]) == ["spark", "tables_dir"]
-}
+JOBS = reports()
 
 
 @pytest.fixture(scope="module")
