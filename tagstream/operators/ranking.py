@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tagstream.session import ensure_checkpoint_dir
+
 
 def value_counts(df: DataFrame, key: str) -> DataFrame:
     """Rows per non-null value of ``key``: columns key, count.
@@ -55,6 +57,7 @@ def rank_all(df: DataFrame, order: list[Column], name: str = "rank") -> DataFram
     partition.  Only one row per partition reaches the small offset table.
     """
     part = "__rank_part"
+    ensure_checkpoint_dir(df.sparkSession)
     sorted_rows = df.orderBy(*order).withColumn(part, F.spark_partition_id())
     frozen = sorted_rows.checkpoint(eager=True)
     sizes = frozen.groupBy(part).agg(F.count(F.lit(1)).alias("__n"))

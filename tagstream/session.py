@@ -35,3 +35,17 @@ def new_run_folder(spark: SparkSession, label: str) -> str:
 def table_path(tables_dir: str, name: str) -> str:
     """Path of the Parquet table ``name`` inside a folder of tables."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Point the context's reliable checkpoints at ``spark.checkpoint.dir``.
+
+    The setting reaches the context only when given at session start; one
+    set later on the session is applied here.  Raises when neither names a
+    folder.
+    """
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current
+    spark.sparkContext.setCheckpointDir(work_root(spark))
+    return spark.sparkContext.getCheckpointDir()
