@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructType
 
 
 def repeated_messages(records: DataFrame) -> DataFrame:
@@ -29,19 +30,27 @@ def repeated_messages(records: DataFrame) -> DataFrame:
     )
 
 
+def _leaves(col: Column, dtype: DataType) -> list[Column]:
+    """Every leaf of a column with a null marker for it and for each enclosing struct."""
+    out = [col.isNull()]
+    if isinstance(dtype, StructType):
+        for field in dtype.fields:
+            out.extend(_leaves(col.getField(field.name), field.dataType))
+    else:
+        out.append(col)
+    return out
+
+
 def row_fingerprint(df: DataFrame) -> Column:
     """A 96-bit fingerprint of every column of a row, nested fields and nulls included.
 
-    The row is written as JSON with nulls kept and microsecond timestamps, so
-    rows that differ in any leaf differ in the text; two independent hashes of
-    that text make an accidental match between two different rows of one id
-    vanishingly unlikely (about one in 2**96).
+    Two independent hashes run over every leaf of the row and a null marker
+    for each leaf and struct (hashing skips nulls, so the markers keep
+    ``(null, 'a')`` and ``('a', null)`` apart).  An accidental match between
+    two different rows of one id has a chance of about one in 2**96.
     """
-    text = F.to_json(
-        F.struct(*[F.col(c) for c in df.columns]),
-        {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"},
-    )
-    return F.struct(F.xxhash64(text).alias("h1"), F.hash(text).alias("h2"))
+    parts = [p for field in df.schema.fields for p in _leaves(F.col(field.name), field.dataType)]
+    return F.struct(F.xxhash64(*parts).alias("h1"), F.hash(*parts).alias("h2"))
 
 
 def repeated_status_ids(statuses: DataFrame) -> DataFrame:
@@ -49,8 +58,8 @@ def repeated_status_ids(statuses: DataFrame) -> DataFrame:
 
     Columns id, copies (rows with the id), versions (distinct rows among
     them, every column compared, nulls equal to nulls) and max_retweet_count.
-    Only an id and a fingerprint per row cross the shuffle, never the text;
-    exact repeats collapse in the partial aggregation before it.
+    Only an id, a fingerprint and a counter per row cross the shuffle, never
+    the text; exact repeats collapse in the partial aggregation before it.
     """
     per_version = statuses.select(
         "id", row_fingerprint(statuses).alias("fp"), "retweet_count"

@@ -95,3 +95,17 @@ def test_counts_sum_to_rows_and_ignore_partitioning(spark):
     assert counts.agg(F.sum("count")).first()[0] == labelled.count() == 400
     again = lb.hashtag_counts(lb.status_labels(df.repartition(7)))
     assert sorted(counts.collect()) == sorted(again.collect())
+
+
+def test_repeated_status_ids_tell_versions_apart(spark):
+    from tagstream.operators.audit import repeated_status_ids
+
+    rows = [
+        status(1, "a"), status(1, "a"),                      # exact repeat: one version
+        status(2, "a", retweets=1), status(2, "a", retweets=5),  # refreshed counter
+        status(3, None, author=user(3, time_zone="x")), status(3, "x", author=user(3, time_zone=None)),
+        status(4, "a", geo=None), status(4, "a", geo=(0.0, 0.0)),
+        status(5, "only once"),
+    ]
+    got = {r.id: (r.copies, r.versions, r.max_retweet_count) for r in repeated_status_ids(statuses(spark, rows)).collect()}
+    assert got == {1: (2, 1, 0), 2: (2, 2, 5), 3: (2, 2, 0), 4: (2, 2, 0)}
