@@ -46,18 +46,45 @@ def is_single_json_object(text: Column) -> Column:
 
     The object must open the text and close it, and wrapping the text as the
     first element of a two-element array must give valid JSON: trailing
-    content or a second value makes that array invalid or longer.
+    content or a second value makes that array invalid or longer.  Never
+    null: anything that cannot be read as one object gives false.
     """
-    return (
+    return F.coalesce(
         text.rlike("^" + _JSON_WS + r"\{")
         & text.rlike(r"\}" + _JSON_WS + "$")
-        & (F.json_array_length(F.concat(F.lit("["), text, F.lit("\n,0]"))) == F.lit(2))
+        & (F.json_array_length(F.concat(F.lit("["), text, F.lit("\n,0]"))) == F.lit(2)),
+        F.lit(False),
     )
 
 
+# Field that receives the text of a record the strict JSON parser rejects.
+CORRUPT = "_corrupt_record"
+
+
 def variant_fields_ddl(fields: list[str]) -> str:
-    """DDL of a struct whose listed top-level JSON fields are parsed as VARIANT."""
-    return ", ".join(f"`{f}` variant" for f in fields)
+    """DDL of a struct whose listed top-level JSON fields are parsed as VARIANT.
+
+    It ends with a string field :data:`CORRUPT`, set when the parser rejects
+    the text (for instance a raw control character inside a string).
+    """
+    return ", ".join([f"`{f}` variant" for f in fields] + [f"`{CORRUPT}` string"])
+
+
+def parse_fields(text: Column, fields: list[str]) -> Column:
+    """Parse JSON text into a struct of the listed top-level fields (as variants) and :data:`CORRUPT`.
+
+    The parser follows standard JSON: single-quoted strings and raw control
+    characters inside strings are rejected (NaN and Infinity, which common
+    JSON libraries accept, are read as numbers).
+    """
+    return F.from_json(
+        text, variant_fields_ddl(fields), {"columnNameOfCorruptRecord": CORRUPT, "allowSingleQuotes": "false"}
+    )
+
+
+def is_clean_json_object(text: Column, parsed: Column) -> Column:
+    """One JSON object that the strict parser accepted (see :func:`parse_fields`)."""
+    return is_single_json_object(text) & parsed.getField(CORRUPT).isNull()
 
 
 def variant_type(v: Column) -> Column:

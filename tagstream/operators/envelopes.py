@@ -47,7 +47,7 @@ def encode_envelopes(statuses: DataFrame) -> DataFrame:
 
 def parse_envelope(value: Column | str = "value") -> Column:
     """The five top-level envelope fields of a payload, each parsed as a variant."""
-    return F.from_json(pl.payload_string(value), pl.variant_fields_ddl(_TOP_FIELDS))
+    return pl.parse_fields(pl.payload_string(value), _TOP_FIELDS)
 
 
 def envelope_reason(value: Column | str, parsed: Column) -> Column:
@@ -65,7 +65,7 @@ def envelope_reason(value: Column | str, parsed: Column) -> Column:
     )
     return (
         F.when(~pl.is_utf8(text), F.lit("not_utf8"))
-        .when(~pl.is_single_json_object(text), F.lit("not_json"))
+        .when(~pl.is_clean_json_object(text, parsed), F.lit("not_json"))
         .when(missing, F.lit("missing_field"))
     )
 

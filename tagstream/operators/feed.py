@@ -81,9 +81,9 @@ def classify_feed_lines(lines: DataFrame) -> DataFrame:
     and value.  The JSON is parsed once per line.
     """
     value = F.col("value")
-    parsed = with_column_once(lines, "_post", F.from_json(value, pl.variant_fields_ddl(_FIELDS)))
+    parsed = with_column_once(lines, "_post", pl.parse_fields(value, _FIELDS))
     p = F.col("_post")
-    is_object = pl.is_single_json_object(value)
+    is_object = pl.is_clean_json_object(value, p)
     blank = F.coalesce(value.rlike("^" + WHITESPACE_CLASS + "*$"), F.lit(True))
     control = blank | (is_object & (p.getField("delete").isNotNull() | p.getField("limit").isNotNull()))
     created_text = pl.leaf(p.getField("created_at"), "$", "string")
