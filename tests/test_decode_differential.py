@@ -56,8 +56,8 @@ TRICKY = [
     json.dumps({k: v for k, v in BASE.items() if k != "location"}).encode(),
     json.dumps({**BASE, "user": None}).encode(),
     json.dumps({**BASE, "extra": {"deep": [1, 2, {"x": None}]}}).encode(),
-    json.dumps({**BASE, "text": "é\U0001F600 \\ \" /"}, ensure_ascii=True).encode(),
-    json.dumps({**BASE, "text": "é\U0001F600"}, ensure_ascii=False).encode(),
+    json.dumps({**BASE, "text": "\u00e9\U0001F600 \\ \" /"}, ensure_ascii=True).encode(),
+    json.dumps({**BASE, "text": "\u00e9\U0001F600"}, ensure_ascii=False).encode(),
     b'{"text": "a\nb"}',
     b"{'text': 'single quotes'}",
     b'{"user": {}, "location": {}, "id": 1, "created_at": 2, "text": "t",}',

@@ -67,7 +67,7 @@ POST = {
 TRICKY = [
     json.dumps(POST),
     "",
-    " \t　 ",
+    " \t\u3000\u00a0",
     json.dumps({"delete": None}),
     json.dumps({"limit": {"track": 1}, "id": "x"}),
     json.dumps({**POST, "id": "925593986579333121"}),
