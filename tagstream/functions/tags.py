@@ -26,6 +26,7 @@ from tagstream.schemas import LEAGUES, WHITESPACE_CLASS, WHITESPACE_RUN
 
 # A character that may not touch a whole tag: letters, digits, underscore.
 _WORD_CHAR = r"[\p{L}\p{N}_]"
+_NOT_WORD_CHAR = r"[^\p{L}\p{N}_]"
 
 
 def validate_tags(tags: Iterable[str]) -> tuple[str, ...]:
@@ -48,7 +49,9 @@ def validate_tags(tags: Iterable[str]) -> tuple[str, ...]:
 def whole_tag_pattern(tags: Iterable[str]) -> str:
     """Java regex that finds any of ``tags`` as a whole tag, ignoring case."""
     alternatives = "|".join(re.escape(t) for t in validate_tags(tags))
-    return f"(?i)(?<!{_WORD_CHAR})(?:{alternatives})(?!{_WORD_CHAR})"
+    # The preceding character is matched, not looked behind at: a look-behind
+    # sees only half of a character outside the Basic Multilingual Plane.
+    return f"(?i)(?:^|{_NOT_WORD_CHAR})(?:{alternatives})(?!{_WORD_CHAR})"
 
 
 def has_whole_tag(text: Column | str, tags: Iterable[str] = LEAGUES) -> Column:

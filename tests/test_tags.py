@@ -37,6 +37,11 @@ CASES = [
     ("\u00e9#NFL", False, ""),
     ("#NFL2", False, ""),
     ("#NFL #NBA #NFL", True, "#NBA #NFL"),
+    ("\U0001d400#NFL", False, ""),
+    ("#NFL\U0001d400", False, ""),
+    ("\U0001f600#NFL", True, ""),
+    ("#NFL\U0001f600", True, ""),
+    ("\u00b2#NFL", False, ""),
 ]
 
 
