@@ -47,11 +47,11 @@ def validate_tags(tags: Iterable[str]) -> tuple[str, ...]:
 
 
 def whole_tag_pattern(tags: Iterable[str]) -> str:
-    """Java regex that finds any of ``tags`` as a whole tag, ignoring case."""
+    """Java regex that finds any of ``tags`` as a whole tag, ignoring case (Unicode case folding)."""
     alternatives = "|".join(re.escape(t) for t in validate_tags(tags))
     # The preceding character is matched, not looked behind at: a look-behind
     # sees only half of a character outside the Basic Multilingual Plane.
-    return f"(?i)(?:^|{_NOT_WORD_CHAR})(?:{alternatives})(?!{_WORD_CHAR})"
+    return f"(?iu)(?:^|{_NOT_WORD_CHAR})(?:{alternatives})(?!{_WORD_CHAR})"
 
 
 def has_whole_tag(text: Column | str, tags: Iterable[str] = LEAGUES) -> Column:
