@@ -101,7 +101,7 @@ def test_tag_list_is_validated():
 def test_case_is_ignored_with_unicode_folding(spark):
     import re
 
-    texts = ["#sKi", "#SKI", "#ski!", "#skis"]
+    texts = ["#s\u212ai", "#SKI", "#ski!", "#skis"]  # U+212A is the Kelvin sign, a capital k
     df = statuses(spark, [status(i, t) for i, t in enumerate(texts)])
     got = [r.t for r in df.orderBy("id").select(has_whole_tag("text", ["#ski"]).alias("t")).collect()]
     assert got == [bool(re.search(r"(?<!\w)#ski(?!\w)", t, re.IGNORECASE)) for t in texts] == [True, True, True, False]
