@@ -107,9 +107,10 @@ def newest_matches(statuses: DataFrame, term: str = FLU, n: int = 5000) -> DataF
 def search_page(statuses: DataFrame, term: str = FLU, size: int = 15) -> DataFrame:
     """First page of a search: the ``size`` newest matching statuses with their rank.
 
-    Columns id, created_at, text, user_id, rank (1 for the newest).
+    Columns id, created_at, text, user_id, rank (1 for the newest).  Built on
+    :func:`newest_matches`, so only the page's own rows carry their text.
     """
-    page = best_copies(statuses, term, carry=("created_at", "text", "user")).orderBy(*search_order()).limit(size)
+    page = newest_matches(statuses, term, size)
     return ranked_by_search_order(page).select(
         "id", "created_at", "text", F.col("user.id").alias("user_id"), "rank"
     )
