@@ -66,11 +66,21 @@ def test_top_k_is_bounded_not_a_full_sort(spark, tables):
     for df in (
         status_jobs.status_league_leaderboard(spark, tables["sf0.001"]),
         topic_jobs.top_hashtags(spark, tables["sf0.001"]),
-        search_jobs.search_page(spark, tables["sf0.001"]),
     ):
         assert "TakeOrderedAndProject" in plan(df)
 
 
+def test_capped_search_cuts_ids_then_fetches_them(spark, tables):
+    from tagstream.operators.search import newest_match_ids
+    from tagstream.sources.statuses import read_statuses
+
+    statuses = read_statuses(spark, f"{tables['sf0.001']}/statuses.parquet")
+    assert "TakeOrderedAndProject" in plan(newest_match_ids(statuses, "#flu", 15))
+    page = plan(search_jobs.search_page(spark, tables["sf0.001"]))
+    assert "BroadcastHashJoin" in page and "LeftSemi" in page
+    assert "GreaterThanOrEqual(id," in page and "LessThanOrEqual(id," in page
+
+
 def test_payloads_are_parsed_once(spark, tables):
     text = optimized(topic_jobs.decode_envelopes_lenient(spark, tables["sf0.001"]))
     assert text.count("from_json") == 1
