@@ -44,15 +44,16 @@ def is_longer_than(value: Column | str, longer_than: int) -> Column:
 def is_single_json_object(text: Column) -> Column:
     """True when ``text`` is exactly one JSON object, with only white space around it.
 
-    The object must open the text and close it, and wrapping the text as the
-    first element of a two-element array must give valid JSON: trailing
-    content or a second value makes that array invalid or longer.  Never
-    null: anything that cannot be read as one object gives false.
+    The object must open and close the text, and the text wrapped in
+    brackets must parse as an array of exactly one object (its fields are
+    skipped, not built): trailing content, a second value, single quotes or
+    raw control characters inside strings make the array unreadable or
+    longer.  NaN and Infinity read as numbers, as common JSON libraries read
+    them.  Never null: anything that cannot be read as one object gives false.
     """
+    wrapped = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<struct<>>", {"allowSingleQuotes": "false"})
     return F.coalesce(
-        text.rlike("^" + _JSON_WS + r"\{")
-        & text.rlike(r"\}" + _JSON_WS + "$")
-        & (F.json_array_length(F.concat(F.lit("["), text, F.lit("\n,0]"))) == F.lit(2)),
+        text.rlike("^" + _JSON_WS + r"\{") & text.rlike(r"\}" + _JSON_WS + "$") & (F.size(wrapped) == F.lit(1)),
         F.lit(False),
     )
 

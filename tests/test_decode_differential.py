@@ -64,6 +64,9 @@ TRICKY = [
     json.dumps(BASE).encode()[:-1],
     b"\xff" + json.dumps(BASE).encode(),
     json.dumps(BASE).encode().replace(b'"t"}', b'"t\xc3"}'),
+    json.dumps(BASE).encode()[:-1] + b', "text": 5}',
+    json.dumps({**BASE, "text": 5}).encode()[:-1] + b', "text": "last wins"}',
+    json.dumps({**BASE, "n": float("nan"), "i": float("inf")}).encode(),
     b"null",
     b'"just a string"',
     b"123",

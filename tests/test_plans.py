@@ -83,4 +83,6 @@ def test_capped_search_cuts_ids_then_fetches_them(spark, tables):
 
 def test_payloads_are_parsed_once(spark, tables):
     text = optimized(topic_jobs.decode_envelopes_lenient(spark, tables["sf0.001"]))
-    assert text.count("from_json") == 1
+    # One parse of the envelope fields and one skip-parse of the bracketed text, each once.
+    assert text.count("from_json(StructField(user,VariantType") == 1
+    assert text.count("from_json") == 2
