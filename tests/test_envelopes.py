@@ -154,3 +154,39 @@ def test_relay_keeps_leaves_and_drops_extra_fields(spark):
     want = json.loads(partial)
     del want["user"]["time_zone"]
     assert got[1] == want
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_envelopes_of_whole_tables_match_a_python_rendering(spark, tables, scale):
+    import datetime as dt
+
+    from tagstream.schemas import STATUS
+
+    from tagstream.functions.envelope import envelope_struct, json_encode
+
+    src = spark.read.schema(STATUS).parquet(f"{tables[scale]}/statuses.parquet")
+    rows = src.select("*", json_encode(envelope_struct()).alias("value")).collect()
+    assert len(rows) == src.count()
+
+    def coordinate(text, value):
+        if value is None:
+            return text is None
+        return text is not None and float(text) == value and ("." in text or "E" in text)
+
+    for r in rows:
+        doc = json.loads(bytes(r.value).decode("utf-8"))
+        assert list(doc) == ["user", "location", "id", "created_at", "text"]
+        assert doc["id"] == str(r.id) and doc["text"] == r.text
+        created = r.created_at.replace(tzinfo=dt.timezone.utc) if r.created_at.tzinfo is None else r.created_at
+        assert doc["created_at"] == created.astimezone(dt.timezone.utc).strftime("%a %b %d %H:%M:%S UTC %Y")
+        u = r.user
+        assert doc["user"] == {
+            "id": None if u.id is None else str(u.id),
+            "name": u.name,
+            "screen_name": u.screen_name,
+            "profile_image_url": u.profile_image_url,
+        }
+        if r.geo is None:
+            assert doc["location"] == {"lat": "0", "lon": "0"}
+        else:
+            assert coordinate(doc["location"]["lat"], r.geo.lat) and coordinate(doc["location"]["lon"], r.geo.lon)
