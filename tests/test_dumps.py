@@ -35,3 +35,29 @@ def test_payload_text_export_in_log_order(spark, scratch):
     ordered = [r.value for r in in_log_order(rows).collect()]
     assert ordered == ["p0o2", "p0o5", "p0o9", "p1o2", "p1o5", "p1o9"]
     assert texts.count() == 6
+
+
+def test_dumps_of_whole_tables_match_python_decoding(spark, tables):
+    from tagstream.plans import topic_jobs
+    from tagstream.schemas import RECORD
+
+    for scale in ("sf0.01", "odd"):
+        src = {
+            (r.topic, r.partition, r.offset): r
+            for r in spark.read.schema(RECORD).parquet(f"{tables[scale]}/topic_records.parquet").collect()
+        }
+        raw = topic_jobs.raw_topic_dump(spark, tables[scale], ["Twitter", "testtopic"]).collect()
+        lines = topic_jobs.record_dump(spark, tables[scale], ["Twitter", "testtopic"]).collect()
+        assert len(raw) == len(lines) == sum(1 for k in src if k[0] in ("Twitter", "testtopic"))
+
+        def text(b):
+            return None if b is None else bytes(b).decode("utf-8", errors="replace")
+
+        def shown(b):
+            return "null" if b is None else text(b)
+
+        for r in raw:
+            assert r.value == text(src[(r.topic, r.partition, r.offset)].value)
+        for r in lines:
+            rec = src[(r.topic, r.partition, r.offset)]
+            assert r.line == f"offset = {rec.offset}, key = {shown(rec.key)}, value = {shown(rec.value)}"
