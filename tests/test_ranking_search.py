@@ -109,3 +109,18 @@ def test_repeated_status_ids_tell_versions_apart(spark):
     ]
     got = {r.id: (r.copies, r.versions, r.max_retweet_count) for r in repeated_status_ids(statuses(spark, rows)).collect()}
     assert got == {1: (2, 1, 0), 2: (2, 2, 5), 3: (2, 2, 0), 4: (2, 2, 0)}
+
+
+def test_distinct_author_estimates_within_five_percent(spark, tables):
+    from tagstream.schemas import STATUS
+
+    for scale in ("sf0.01", "sf0.1", "odd"):
+        src = spark.read.schema(STATUS).parquet(f"{tables[scale]}/statuses.parquet")
+        approx = {r.hashtags: r.authors for r in lb.distinct_authors_per_label(src).collect()}
+        exact = {
+            r.hashtags: r.n
+            for r in lb.status_labels(src).groupBy("hashtags").agg(F.countDistinct("user.id").alias("n")).collect()
+        }
+        assert set(approx) == set(exact)
+        for label, n in exact.items():
+            assert abs(approx[label] - n) <= 0.05 * n, (scale, label, approx[label], n)
