@@ -4,7 +4,7 @@
     python -m tagstream <report> <tables_dir> [--output PATH] [--show N]
 
 or, on a cluster, ``spark-submit --py-files tagstream.zip run_report.py``
-with the same arguments.  The report's result is written as Parquet to
+with the same arguments (``run_report.py`` sits beside the package).  The report's result is written as Parquet to
 ``--output`` (a new folder) or its first rows are printed.  Writes of the
 report itself (replays, streams) go under the session's
 ``spark.checkpoint.dir``.
