@@ -5,8 +5,9 @@ payloads that are null or at most 50 bytes are skipped before any parsing;
 longer ones are valid envelopes or get a reason:
 
 * ``not_utf8``      the bytes are not well-formed UTF-8;
-* ``not_json``      the text is not one JSON object (truncated objects and
-                    log lines before the object included);
+* ``not_json``      the text is not one JSON object (truncated objects, log
+                    lines before the object, trailing text, single quotes
+                    and raw control characters in strings included);
 * ``missing_field`` user, location, id, created_at or text is absent, or
                     text is not a JSON string (JSON null included).
 

@@ -8,6 +8,8 @@ checkpoint resumes exactly where it stopped.  Outputs are one of:
   committed files, so a re-run batch never shows twice;
 * a **full table** rewritten after every batch, for running aggregates in
   complete mode (at most one row per label or zone, so the table is small).
+  The rewrite is an overwrite, so a reader looking during one may find the
+  folder being replaced; a restarted query rewrites it from its state.
 
 Invalid payloads go to a quarantine folder through their own query and
 checkpoint, so a bad message never stops the main output.
