@@ -51,6 +51,24 @@ def full_table(df: DataFrame, path: str, checkpoint: str) -> DataStreamWriter:
     return df.writeStream.outputMode("complete").foreachBatch(replace).option("checkpointLocation", checkpoint)
 
 
+def topic_sink(messages: DataFrame, location: str, checkpoint: str, transport: str = "files") -> DataStreamWriter:
+    """Publish a stream of messages (key, value, topic) to a topic log (not yet started).
+
+    ``files`` appends to the records folder ``location`` exactly once;
+    ``kafka`` sends to the brokers ``location``, at least once.
+    """
+    if transport == "files":
+        return append_parquet(messages, location, checkpoint)
+    if transport == "kafka":
+        return (
+            messages.writeStream.format("kafka")
+            .option("kafka.bootstrap.servers", location)
+            .option("checkpointLocation", checkpoint)
+            .outputMode("append")
+        )
+    raise ValueError(f"unknown transport {transport!r}")
+
+
 def consumer_checkpoint(root: str, consumer: str) -> str:
     """The checkpoint folder of a named consumer under ``root``."""
     return f"{root.rstrip('/')}/{consumer}"
@@ -67,13 +85,14 @@ def subscription_writer(
     consumer: str,
     topics: Iterable[str] = ("Twitter", "testtopic"),
     max_files_per_trigger: int | None = None,
+    transport: str = "files",
 ) -> DataStreamWriter:
     """Land every record of ``topics`` once in ``sink``, under the named consumer's checkpoint.
 
     Nothing is parsed, filtered or de-duplicated: a message sent twice lands
     at both offsets.
     """
-    records = topic_subscribe(spark, location, topics, max_files_per_trigger=max_files_per_trigger)
+    records = topic_subscribe(spark, location, topics, transport, max_files_per_trigger)
     landed = records.select("topic", "partition", "offset", "key", "value", "timestamp")
     return append_parquet(landed, sink, consumer_checkpoint(checkpoints, consumer))
 
@@ -81,9 +100,21 @@ def subscription_writer(
 # --- decoded topics --------------------------------------------------------------
 
 
-def decoded_stream(spark: SparkSession, location: str, topic: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Records of ``topic`` past the length guard, with reason and envelope leaves."""
-    return decode_payloads(topic_subscribe(spark, location, [topic], max_files_per_trigger=max_files_per_trigger))
+def decoded_stream(
+    spark: SparkSession,
+    location: str,
+    topic: str,
+    max_files_per_trigger: int | None = None,
+    transport: str = "files",
+    keep_parsed: bool = False,
+) -> DataFrame:
+    """Records of ``topic`` past the length guard, with reason and envelope leaves.
+
+    ``location`` is a records folder (``files``) or the bootstrap servers
+    (``kafka``).
+    """
+    records = topic_subscribe(spark, location, [topic], transport, max_files_per_trigger)
+    return decode_payloads(records, keep_parsed=keep_parsed)
 
 
 def quarantine_writer(decoded: DataFrame, sink: str, checkpoint: str) -> DataStreamWriter:
@@ -100,9 +131,10 @@ def league_table_writers(
     topic: str = "Twitter",
     tags: Iterable[str] = LEAGUES,
     max_files_per_trigger: int | None = None,
+    transport: str = "files",
 ) -> list[DataStreamWriter]:
     """Flatten a topic's valid envelopes into the league table folder, and quarantine the rest."""
-    decoded = decoded_stream(spark, location, topic, max_files_per_trigger)
+    decoded = decoded_stream(spark, location, topic, max_files_per_trigger, transport)
     table = flatten_envelope(valid_envelopes(decoded), tuple(tags), keep=("partition", "offset"))
     return [
         append_parquet(table, table_sink, consumer_checkpoint(checkpoints, "league-table")),
@@ -119,16 +151,18 @@ def relay_writers(
     topic: str = "Twitter",
     target_topic: str = "Twitter-replay",
     max_files_per_trigger: int | None = None,
+    transport: str = "files",
+    target_transport: str = "files",
 ) -> list[DataStreamWriter]:
     """Relay a topic's valid envelopes to another topic, keeping only the envelope fields."""
-    decoded = decode_payloads(topic_subscribe(spark, location, [topic], max_files_per_trigger=max_files_per_trigger), keep_parsed=True)
+    decoded = decoded_stream(spark, location, topic, max_files_per_trigger, transport, keep_parsed=True)
     messages = valid_envelopes(decoded).select(
         F.lit(None).cast("binary").alias("key"),
         reencode_envelope(F.col("envelope")).alias("value"),
         F.lit(target_topic).alias("topic"),
     )
     return [
-        append_parquet(messages, target_sink, consumer_checkpoint(checkpoints, "relay")),
+        topic_sink(messages, target_sink, consumer_checkpoint(checkpoints, "relay"), target_transport),
         quarantine_writer(decoded, quarantine_sink, consumer_checkpoint(checkpoints, "relay-quarantine")),
     ]
 
@@ -142,9 +176,10 @@ def label_count_writers(
     topic: str = "Twitter",
     tags: Iterable[str] = LEAGUES,
     max_files_per_trigger: int | None = None,
+    transport: str = "files",
 ) -> list[DataStreamWriter]:
     """Running label counts of a topic (full table after every batch), and its quarantine."""
-    decoded = decoded_stream(spark, location, topic, max_files_per_trigger)
+    decoded = decoded_stream(spark, location, topic, max_files_per_trigger, transport)
     counts = (
         valid_envelopes(decoded)
         .select(hashtag_label("text", tuple(tags)).alias("hashtags"))
