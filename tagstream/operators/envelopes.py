@@ -103,9 +103,9 @@ def decode_payloads(
     columns = records.columns
     guarded = records.where(pl.is_longer_than("value", longer_than))
     parsed = with_column_once(guarded, "_envelope", parse_envelope("value"))
-    checked = with_column_once(parsed, "reason", envelope_reason(F.col("value"), F.col("_envelope")))
+    reason = envelope_reason(F.col("value"), F.col("_envelope"))
     extra = [F.col("_envelope").alias("envelope")] if keep_parsed else []
-    return checked.select(*columns, "reason", *envelope_leaves(F.col("_envelope")), *extra)
+    return parsed.select(*columns, reason.alias("reason"), *envelope_leaves(F.col("_envelope")), *extra)
 
 
 def reencode_envelope(parsed: Column) -> Column:
