@@ -78,7 +78,8 @@ def classify_feed_lines(lines: DataFrame) -> DataFrame:
     """Every feed line with ``kind``, ``reason`` and the parsed status columns.
 
     Status columns are meaningful only for posts.  Keeps line_id, received_at
-    and value.  The JSON is parsed once per line.
+    and value.  The JSON is parsed once per line; the checks on the parsed
+    fields stay in generated code.
     """
     value = F.col("value")
     parsed = with_column_once(lines, "_post", pl.parse_fields(value, _FIELDS))
@@ -106,13 +107,12 @@ def classify_feed_lines(lines: DataFrame) -> DataFrame:
             reason.alias("reason"),
         )
     )
-    decided = with_column_once(parsed, "_outcome", outcome)
-    return decided.select(
+    return parsed.select(
         "line_id",
         "received_at",
         "value",
-        F.col("_outcome.kind").alias("kind"),
-        F.col("_outcome.reason").alias("reason"),
+        outcome.getField("kind").alias("kind"),
+        outcome.getField("reason").alias("reason"),
         *_status_struct(p),
     )
 
