@@ -53,15 +53,20 @@ def feed_to_statuses(spark: SparkSession, tables_dir: str, out: str | None = Non
     """Parse the feed into the nested status table (written as Parquet) and return it.
 
     Control lines give no row; malformed lines are kept aside with a reason.
+    Under ``out`` (a fresh folder by default): ``lines`` holds the parsed
+    feed split by kind, and ``counts`` one row of posts, control and
+    quarantined line counts.
     """
     out = out or new_run_folder(spark, "feed")
-    return feed_statuses(materialise_feed(read_feed_lines(spark, table_path(tables_dir, "feed_lines")), out))
+    feed = materialise_feed(read_feed_lines(spark, table_path(tables_dir, "feed_lines")), f"{out}/lines")
+    feed_counts(feed).write.parquet(f"{out}/counts")
+    return feed_statuses(feed)
 
 
 def feed_line_counts(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """How the feed's lines split: posts, control lines, quarantined lines (one row)."""
     out = out or new_run_folder(spark, "feed")
-    return feed_counts(materialise_feed(read_feed_lines(spark, table_path(tables_dir, "feed_lines")), out))
+    return feed_counts(materialise_feed(read_feed_lines(spark, table_path(tables_dir, "feed_lines")), f"{out}/lines"))
 
 
 def feed_quarantine(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
@@ -70,4 +75,4 @@ def feed_quarantine(spark: SparkSession, tables_dir: str, out: str | None = None
     Reasons: not_json, bad_id, bad_created_at, bad_user, bad_counter.
     """
     out = out or new_run_folder(spark, "feed")
-    return quarantined_part(materialise_feed(read_feed_lines(spark, table_path(tables_dir, "feed_lines")), out))
+    return quarantined_part(materialise_feed(read_feed_lines(spark, table_path(tables_dir, "feed_lines")), f"{out}/lines"))

@@ -75,3 +75,14 @@ def test_post_fields(spark):
         assert (r.geo.lat, r.geo.lon) == (1.5, 0.0)
         assert r.user.id == 1000000000000001 and r.user.time_zone is None and r.user.location == " x "
         assert r.user.created_at.isoformat().startswith("2010-10-05T01:46:20")
+
+
+def test_feed_job_writes_status_table_and_counts(spark, tables, scratch):
+    from tagstream.plans import feed_jobs
+
+    out = f"{scratch}/feed"
+    posts = feed_jobs.feed_to_statuses(spark, tables["sf0.001"], out=out).count()
+    counts = spark.read.parquet(f"{out}/counts").first()
+    assert counts.posts == posts > 0
+    lines = spark.read.parquet(f"{tables['sf0.001']}/feed_lines.parquet").count()
+    assert counts.posts + counts.control + counts.quarantined == lines
