@@ -85,13 +85,16 @@ def topic_subscribe(
     transport: str = "files",
     max_files_per_trigger: int | None = None,
     min_partitions: int | None = None,
+    kafka_extra: dict[str, str] | None = None,
 ) -> DataFrame:
     """Records of ``topics`` as an unbounded stream.
 
     Only the listed topics are read.  Where the stream resumes is kept in the
     query's checkpoint, one per consumer (see the streaming consumers).  A
     ``files`` subscription starts at the beginning of the log; a ``kafka``
-    one at the earliest offsets when its checkpoint is new.
+    one at the earliest offsets when its checkpoint is new.  ``kafka_extra``
+    adds source options, such as ``maxOffsetsPerTrigger`` to bound each
+    micro-batch.
     """
     names = list(topics)
     if transport == "files":
@@ -101,6 +104,7 @@ def topic_subscribe(
         return topics_filter(_records(reader.parquet(stream_path(location))), names)
     if transport == "kafka":
         opts = kafka_options(location, names, "earliest", min_partitions)
+        opts.update(kafka_extra or {})
         return _records(spark.readStream.format("kafka").options(**opts).load())
     raise ValueError(f"unknown transport {transport!r}")
 
