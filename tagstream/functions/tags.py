@@ -85,7 +85,10 @@ def hashtag_tokens(text: Column | str) -> Column:
     Tokens are kept exactly, trailing punctuation included ('#NBA,').
     Null text gives null; text without such tokens gives an empty array.
     """
-    return F.sort_array(F.array_distinct(F.filter(tokens(text), lambda t: t.startswith("#"))))
+    col = F.col(text) if isinstance(text, str) else text
+    found = F.sort_array(F.array_distinct(F.filter(tokens(col), lambda t: t.startswith("#"))))
+    # A text without '#' has no such token: skip the split.
+    return F.when(col.contains("#"), found).when(col.isNotNull(), F.array().cast("array<string>"))
 
 
 def holds_token(text: Column | str, tag: str) -> Column:
