@@ -216,3 +216,26 @@ def test_windows_close_once_and_drop_rows_later_than_the_watermark(spark, scratc
     assert got[("2017-11-09 12:00:00", "#NBA")] == 1  # closed by the watermark of the second batch
     assert ("2017-11-12 00:00:00", "#NBA") not in got  # still open
     assert len(got) == spark.read.parquet(sink).count()  # each window written once
+
+
+def test_a_failing_stream_raises_to_the_caller(spark, scratch):
+    import pytest
+    from pyspark.errors import PySparkException
+
+    from rows import status, statuses
+    from tagstream.streaming.runner import timed_run
+
+    landing = f"{scratch}/landing"
+    statuses(spark, [status(1, "#NFL")]).write.parquet(landing)
+
+    def make():
+        stream = spark.readStream.schema(STATUS).parquet(landing)
+        failing = stream.select(F.raise_error(F.lit("made-up failure for the test")).alias("x"))
+        return failing.writeStream.format("parquet").option("path", f"{scratch}/out").option(
+            "checkpointLocation", f"{scratch}/ckpt"
+        )
+
+    with pytest.raises((PySparkException, RuntimeError)):
+        timed_run(make, 3, interval="1 second")
+    with pytest.raises(PySparkException):
+        drain(make())
