@@ -7,6 +7,7 @@ import io
 
 import pytest
 
+from tagstream.__main__ import reports
 from tagstream.operators.envelopes import encode_messages
 from tagstream.operators.filters import track_filter
 from tagstream.plans import search_jobs, status_jobs, topic_jobs
@@ -86,3 +87,13 @@ def test_payloads_are_parsed_once(spark, tables):
     # One parse of the envelope fields and one skip-parse of the bracketed text, each once.
     assert text.count("from_json(StructField(user,VariantType") == 1
     assert text.count("from_json") == 2
+
+
+BATCH_REPORTS = {name: fn for name, fn in reports().items() if fn.__module__ != "tagstream.plans.stream_jobs"}
+
+
+@pytest.mark.parametrize("name", sorted(BATCH_REPORTS))
+def test_every_batch_report_stays_in_the_jvm_without_cross_joins(spark, tables, name):
+    text = plan(BATCH_REPORTS[name](spark, tables["sf0.001"]))
+    for bad in ("EvalPython", "PythonUDF", "CartesianProduct", "BroadcastNestedLoopJoin"):
+        assert bad not in text, (name, bad)
