@@ -97,3 +97,17 @@ def test_every_batch_report_stays_in_the_jvm_without_cross_joins(spark, tables,
     text = plan(BATCH_REPORTS[name](spark, tables["sf0.001"]))
     for bad in ("EvalPython", "PythonUDF", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert bad not in text, (name, bad)
+
+
+# Reports whose broadcast side has a proven bound: the capped search's ids (at
+# most its cap) and the per-partition offsets of a global rank.
+BOUNDED_BROADCASTS = {
+    "search_capped", "search_first_status", "flu_search_table", "timezone_counts", "timezone_leaderboard",
+    "search_table_head", "search_page", "flu_timezone_counts_all",
+}
+
+
+@pytest.mark.parametrize("name", sorted(BATCH_REPORTS))
+def test_broadcasts_only_where_bounded(spark, tables, name):
+    if "BroadcastExchange" in plan(BATCH_REPORTS[name](spark, tables["sf0.001"])):
+        assert name in BOUNDED_BROADCASTS
