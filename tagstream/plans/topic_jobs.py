@@ -166,18 +166,28 @@ def first_envelope(spark: SparkSession, tables_dir: str, topic: str = TOPIC) ->
     return first_record(rows, log_order())
 
 
-def decode_envelopes_lenient(
-    spark: SparkSession, tables_dir: str, topic: str = TOPIC, quarantine_out: str | None = None
-) -> DataFrame:
-    """Valid envelopes as rows of leaves; invalid payloads are written aside with their reason.
+def decode_envelopes_lenient(spark: SparkSession, tables_dir: str, topic: str = TOPIC, out: str | None = None) -> DataFrame:
+    """Valid envelopes as rows of leaves; invalid payloads are set aside with their reason.
 
-    Returns partition, offset and the nine leaves.  The quarantine goes to
-    ``quarantine_out`` (a fresh folder by default).
+    Returns partition, offset and the nine leaves.  The payloads are decoded
+    once and written under ``out`` (a fresh folder by default) split by
+    outcome: ``outcome=valid`` holds the leaves, ``outcome=quarantined`` the
+    payloads with partition, offset and reason.
     """
     decoded = decode_payloads(_records(spark, tables_dir, [topic]))
-    quarantine_out = quarantine_out or new_run_folder(spark, "envelope-quarantine")
-    quarantined(decoded).select("partition", "offset", "value", "reason").write.parquet(quarantine_out)
-    return valid_envelopes(decoded).select("partition", "offset", *ENVELOPE_LEAVES)
+    valid = F.col("reason").isNull()
+    written = decoded.select(
+        F.when(valid, F.lit("valid")).otherwise(F.lit("quarantined")).alias("outcome"),
+        "partition",
+        "offset",
+        *[F.when(valid, F.col(c)).alias(c) for c in ENVELOPE_LEAVES],
+        F.when(~valid, F.col("value")).alias("value"),
+        "reason",
+    )
+    out = out or new_run_folder(spark, "decoded-envelopes")
+    written.write.partitionBy("outcome").parquet(out)
+    back = spark.read.schema(written.schema).parquet(out)
+    return back.where(F.col("outcome") == "valid").select("partition", "offset", *ENVELOPE_LEAVES)
 
 
 def decode_envelopes_strict(spark: SparkSession, tables_dir: str, topic: str = TOPIC) -> DataFrame:
