@@ -83,11 +83,14 @@ def test_capped_search_cuts_ids_then_fetches_them(spark, tables):
 
 
 def test_payloads_are_parsed_once(spark, tables):
-    for df in (topic_jobs.quarantined_payloads(spark, tables["sf0.001"]), topic_jobs.hashtag_counts(spark, tables["sf0.001"])):
-        text = optimized(df)
-        # The envelope fields are parsed once per payload; the cheap checks above the
-        # parse may be repeated by a filter on the reason.
-        assert text.count("from_json(StructField(user,VariantType") == 1
+    valid_path = optimized(topic_jobs.hashtag_counts(spark, tables["sf0.001"]))
+    # One parse of the envelope fields and one skip-parse of the bracketed text, each once.
+    assert valid_path.count("from_json(StructField(user,VariantType") == 1
+    assert valid_path.count("from_json") == 2
+    quarantine_path = optimized(topic_jobs.quarantined_payloads(spark, tables["sf0.001"]))
+    # The envelope fields are parsed once; the cheap checks above the parse are repeated
+    # only for the rows the quarantine filter keeps.
+    assert quarantine_path.count("from_json(StructField(user,VariantType") == 1
 
 
 BATCH_REPORTS = {name: fn for name, fn in reports().items() if fn.__module__ != "tagstream.plans.stream_jobs"}
