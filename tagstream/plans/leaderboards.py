@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagstream.functions.envelope import utc_date
-from tagstream.functions.tags import hashtag_label
+from tagstream.functions.tags import has_whole_tag, hashtag_label
 from tagstream.operators.envelopes import decode_payloads, valid_envelopes
 from tagstream.operators.filters import hashtags_not_null, timezone_not_null, track_filter
 from tagstream.operators.ranking import rank_all, top_k, top_k_without, value_counts, count_order
@@ -71,6 +71,36 @@ def daily_league_counts(statuses: DataFrame, tags: Iterable[str] = LEAGUES) -> D
     return labelled.groupBy(utc_date("created_at").alias("day"), "hashtags").agg(F.count(F.lit(1)).alias("count"))
 
 
+def ingest_rate(statuses: DataFrame, keywords: Iterable[str] = LEAGUES, batch_seconds: int = 5) -> DataFrame:
+    """Deliveries and tracked statuses per ingest micro-batch of posting time.
+
+    Columns batch_start, batch_end, statuses, tracked, tracked_per_second.
+    Ingest fires every ``batch_seconds``; replayed over landed statuses, a
+    delivery belongs to the ``batch_seconds`` slot of its posting time (slots
+    aligned to the epoch).  Every delivery is counted, repeats included, so
+    ``tracked`` is what ingest would publish in that batch.  Only slots with
+    a delivery appear; deliveries without a posting time form one row with
+    null bounds.  Both counts combine map-side, so a burst slot costs one
+    row per task in the shuffle.
+    """
+    if batch_seconds <= 0:
+        raise ValueError("batch_seconds must be positive")
+    width = batch_seconds * 1_000_000
+    micros = F.unix_micros(F.col("created_at"))
+    start = F.timestamp_micros(micros - F.pmod(micros, F.lit(width)))
+    counts = statuses.groupBy(start.alias("batch_start")).agg(
+        F.count(F.lit(1)).alias("statuses"),
+        F.count_if(has_whole_tag("text", tuple(keywords))).alias("tracked"),
+    )
+    return counts.select(
+        "batch_start",
+        (F.col("batch_start") + F.make_dt_interval(secs=F.lit(batch_seconds))).alias("batch_end"),
+        "statuses",
+        "tracked",
+        (F.col("tracked") / F.lit(float(batch_seconds))).alias("tracked_per_second"),
+    )
+
+
 def distinct_authors_per_label(statuses: DataFrame, tags: Iterable[str] = LEAGUES, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct authors per label among tracked statuses (HyperLogLog++).
 

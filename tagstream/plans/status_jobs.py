@@ -72,6 +72,11 @@ def daily_league_counts(spark: SparkSession, tables_dir: str, tags: Iterable[str
     return lb.daily_league_counts(_statuses(spark, tables_dir), tags)
 
 
+def ingest_rate(spark: SparkSession, tables_dir: str, tags: Iterable[str] = LEAGUES) -> DataFrame:
+    """Deliveries and tracked statuses per 5-second ingest batch of posting time, with the rate per second."""
+    return lb.ingest_rate(_statuses(spark, tables_dir), tuple(tags))
+
+
 def repeated_status_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ids delivered more than once: id, copies, versions, max_retweet_count."""
     return audit.repeated_status_ids(_statuses(spark, tables_dir))

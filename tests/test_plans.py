@@ -35,6 +35,7 @@ def optimized(df) -> str:
     [
         status_jobs.status_league_leaderboard,
         status_jobs.daily_league_counts,
+        status_jobs.ingest_rate,
         status_jobs.repeated_status_ids,
         search_jobs.flu_timezone_counts_all,
         search_jobs.search_row_counts,

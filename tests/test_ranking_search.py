@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import random
 
 from pyspark.sql import functions as F
 
-from rows import status, statuses, user
+from rows import UTC, status, statuses, ts, user
 from tagstream.operators.ranking import rank_all, top_k, top_k_without, value_counts
 from tagstream.operators import search
 from tagstream.plans import leaderboards as lb
@@ -124,3 +125,57 @@ def test_distinct_author_estimates_within_five_percent(spark, tables):
         assert set(approx) == set(exact)
         for label, n in exact.items():
             assert abs(approx[label] - n) <= 0.05 * n, (scale, label, approx[label], n)
+
+
+def test_ingest_rate_matches_brute_force(spark):
+    # text -> whether ingest tracks it (whole tag, case ignored)
+    texts = {
+        "go #NFL": True,
+        "#nba tonight": True,
+        "(#NHL)": True,
+        "#NFLX earnings": False,
+        "no tags": False,
+        "": False,
+        None: False,
+    }
+    rng = random.Random(11)
+    base = dt.datetime(2017, 12, 9, 3, 4, 0, tzinfo=UTC)
+    rows = []
+    for i in range(300):
+        text = rng.choice(list(texts))
+        row = status(i, text)
+        row["created_at"] = base + dt.timedelta(seconds=rng.randrange(0, 40))
+        rows.append(row)
+    rows.append(dict(rows[0]))  # a repeated delivery counts again
+    undated = status(900, "go #NFL")
+    undated["created_at"] = None
+    rows.append(undated)
+
+    want: dict = {}
+    for row in rows:
+        t = row["created_at"]
+        start = None if t is None else t - dt.timedelta(seconds=t.second % 5)
+        n, k = want.get(start, (0, 0))
+        want[start] = (n + 1, k + int(texts[row["text"]]))
+
+    got = lb.ingest_rate(statuses(spark, rows).repartition(5)).collect()
+    assert {
+        (r["batch_start"].astimezone(UTC) if r["batch_start"] else None): (r["statuses"], r["tracked"])
+        for r in got
+    } == want
+    for r in got:
+        assert r["tracked_per_second"] == r["tracked"] / 5
+        if r["batch_start"] is None:
+            assert r["batch_end"] is None
+        else:
+            assert r["batch_end"] - r["batch_start"] == dt.timedelta(seconds=5)
+    assert sum(r["statuses"] for r in got) == len(rows)
+
+
+def test_ingest_rate_slots_start_on_multiples_of_the_batch(spark):
+    rows = [status(1, "#MLB", "2017-12-09 03:04:04"), status(2, "#MLB", "2017-12-09 03:04:05")]
+    got = sorted(lb.ingest_rate(statuses(spark, rows)).collect())
+    assert [r["batch_start"].astimezone(UTC) for r in got] == [
+        ts("2017-12-09 03:04:00"),
+        ts("2017-12-09 03:04:05"),
+    ]
