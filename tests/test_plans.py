@@ -116,3 +116,10 @@ BOUNDED_BROADCASTS = {
 def test_broadcasts_only_where_bounded(spark, tables, name):
     if "BroadcastExchange" in plan(BATCH_REPORTS[name](spark, tables["sf0.001"])):
         assert name in BOUNDED_BROADCASTS
+
+
+def test_ingest_rate_reads_two_columns_and_combines_before_the_shuffle(spark, tables):
+    text = plan(status_jobs.ingest_rate(spark, tables["sf0.001"]))
+    assert "ReadSchema: struct<text:string,created_at:timestamp>" in text
+    assert "partial_count" in text
+    assert text.count("hashpartitioning") == 1
