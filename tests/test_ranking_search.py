@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from rows import UTC, status, statuses, ts, user
@@ -179,3 +180,12 @@ def test_ingest_rate_slots_start_on_multiples_of_the_batch(spark):
         ts("2017-12-09 03:04:00"),
         ts("2017-12-09 03:04:05"),
     ]
+
+
+def test_capped_search_refuses_caps_beyond_its_driver_bound(spark):
+    df = statuses(spark, [status(1, "#flu")])
+    with pytest.raises(ValueError, match="at most"):
+        search.newest_matches(df, "#flu", search.MAX_CAPPED_IDS + 1)
+    with pytest.raises(ValueError, match="non-negative"):
+        search.newest_matches(df, "#flu", -1)
+    assert search.newest_matches(df, "#flu", 0).count() == 0
