@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagstream.llm import decontamination, exact_dedup, line_dedup
+from tagstream.llm import decontamination, exact_dedup, language, line_dedup, near_dedup, toxicity
 from tagstream.session import table_path
 
 
@@ -45,3 +45,45 @@ def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     documents = _table(spark, tables_dir, "documents").select("doc_id", "text")
     found = line_dedup.drop_repeated_lines(documents)
     return found.select("doc_id", "lines.n_lines", "lines.n_dropped", F.sha2("lines.text", 256).alias("kept_sha256"))
+
+
+def _remainder(divisor: int):
+    """A stable share of the documents, for keeping some of them out of training."""
+    return F.crc32(F.col("doc_id").cast("string")) % divisor
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main language of every document: doc_id, held_out, lang_pred, score (its share of the words).
+
+    Profiles are learned from the labelled two thirds of the documents; the held-out third tests them.
+    """
+    documents = _table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    profiles = language.learn_profiles(documents.filter(_remainder(3) != 1))
+    found = language.identify_languages(documents.select("doc_id", "text"), profiles)
+    return found.select(
+        "doc_id",
+        (_remainder(3) == 1).alias("held_out"),
+        F.col("mixture.language").alias("lang_pred"),
+        F.col("mixture.share").alias("score"),
+    )
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document: doc_id, held_out, score, predicted.
+
+    The model is fitted on labelled documents; a fifth of all documents is held out to test it.
+    """
+    documents = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    labels = _table(spark, tables_dir, "labels").select("doc_id", "toxic").filter(_remainder(5) != 0)
+    model = toxicity.train(documents, labels)
+    rated = toxicity.rate_toxicity(documents, model)
+    score = F.col("toxicity.score")
+    return rated.select(
+        "doc_id", (_remainder(5) == 0).alias("held_out"), score.alias("score"), (score >= 0.5).cast("int").alias("predicted")
+    )
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with its class of near copies: doc_id, class_id, class_size, n_links."""
+    found = near_dedup.similar_documents(_table(spark, tables_dir, "documents"))
+    return found.withColumnRenamed("id", "doc_id")

@@ -26,7 +26,7 @@ BLANKS = b" \t\n\v\f\r"
 _LOWER = bytes(range(256)).lower()
 
 #: Bits of each filter; 10 or more per distinct line let few unique lines through.
-FILTER_BITS = 1 << 26
+FILTER_BITS = 1 << 25
 
 #: Most filters merged at once, however many files the input has.
 FILTER_TASKS = 2048
@@ -87,7 +87,7 @@ def seen_twice(documents: DataFrame, text: str, min_chars: int, bits: int) -> np
 
     filters = documents.select(F.col(text).cast("string")).coalesce(FILTER_TASKS).mapInArrow(fill, "once binary, twice binary")
     empty = bytes(bits // 8)
-    _, twice = filters.rdd.map(tuple).treeAggregate((empty, empty), merge, merge)
+    _, twice = filters.rdd.map(tuple).treeAggregate((empty, empty), merge, merge, depth=5)
     return np.frombuffer(twice, np.uint8)
 
 

@@ -70,11 +70,17 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass
 class Words:
-    """The words of consecutive texts: text ``i`` owns words ``offsets[i]`` to ``offsets[i + 1]``."""
+    """The words of consecutive texts: text ``i`` owns words ``offsets[i]`` to ``offsets[i + 1]``.
+
+    ``first`` is the chunk's first text in its column; ``starts`` and ``ends``
+    are where each word stands in the column's bytes.
+    """
 
     first: int
     offsets: np.ndarray
     hashes: np.ndarray
+    starts: np.ndarray | None = None
+    ends: np.ndarray | None = None
 
     def texts(self) -> np.ndarray:
         """The text (counted from this chunk's first) that each word belongs to."""
@@ -91,6 +97,15 @@ class Words:
         return mix(total), np.arange(count) + size <= last
 
 
+def beginnings(data: np.ndarray, words: Words, size: int) -> np.ndarray:
+    """Hash of the first ``size`` bytes of each word, or of the whole word if it is shorter."""
+    total = np.full(len(words.starts), size, np.uint64)
+    for k in range(size):
+        at = words.starts + k
+        total = total * _STEP + np.where(at < words.ends, _VALUES[data[np.minimum(at, len(data) - 1)]], np.uint64(0))
+    return mix(total)
+
+
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """UTF-8 bytes of a string column and the byte offsets of its texts; null is empty."""
     if column.null_count:
@@ -132,4 +147,4 @@ def hashed_words(column: pa.Array) -> Iterator[Words]:
         sums = np.zeros(n + 1, np.uint64)
         np.cumsum(values * up[:n], out=sums[1:])
         hashes = mix((sums[ends] - sums[begins]) * down[begins])
-        yield Words(first, np.searchsorted(begins, inner), hashes)
+        yield Words(first, np.searchsorted(begins, inner), hashes, begins + start, ends + start)
