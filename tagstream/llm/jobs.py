@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagstream.llm import decontamination, exact_dedup, language, line_dedup, near_dedup, toxicity
+from tagstream.llm import decontamination, exact_dedup, language, line_dedup, near_dedup, piece_coding, token_counts, toxicity
 from tagstream.session import table_path
 
 
@@ -87,3 +87,18 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with its class of near copies: doc_id, class_id, class_size, n_links."""
     found = near_dedup.similar_documents(_table(spark, tables_dir, "documents"))
     return found.withColumnRenamed("id", "doc_id")
+
+
+def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tokens of every document under the byte-level 50k vocabulary in TOKENIZER_DIR: doc_id, n_tokens."""
+    documents = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    return token_counts.count_tokens(documents).select("doc_id", "n_tokens")
+
+
+def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document as SentencePiece ids: doc_id, pieces, n_pieces, and whether decoding restores the text."""
+    documents = _table(spark, tables_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    coder = piece_coding.PieceCoder(documents)
+    coded = coder.decode(coder.encode(documents))
+    same = F.col("decoded") == F.replace("text", F.lit("▁"), F.lit(" "))
+    return coded.select("doc_id", "pieces", F.size("pieces").cast("bigint").alias("n_pieces"), same.alias("restored"))
