@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagstream.llm import decontamination, exact_dedup, language, line_dedup, near_dedup, piece_coding, token_counts, toxicity
+from tagstream.llm import decontamination, exact_dedup, language, line_dedup, main_text, near_dedup, piece_coding, token_counts, toxicity
 from tagstream.session import table_path
 
 
@@ -102,3 +102,9 @@ def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     coded = coder.decode(coder.encode(documents))
     same = F.col("decoded") == F.replace("text", F.lit("▁"), F.lit(" "))
     return coded.select("doc_id", "pieces", F.size("pieces").cast("bigint").alias("n_pieces"), same.alias("restored"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page: page_id, url, text, n_chars."""
+    found = main_text.extract_main_text(_table(spark, tables_dir, "pages").select("page_id", "url", "html"))
+    return found.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))

@@ -11,7 +11,9 @@ from __future__ import annotations
 
 import base64
 import os
+from collections import defaultdict
 from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 
@@ -104,6 +106,11 @@ def read_ranks(path: str) -> Merges:
     return build_merges(ranks, ranks, characters=False)
 
 
+def numbered() -> defaultdict:
+    """A dictionary that numbers new keys in the order in which they are looked up."""
+    return defaultdict(count().__next__)
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """Path of a vocabulary file in ``folder``, or else in the folder that TOKENIZER_DIR names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from tagstream.llm.merges import Merges, build_merges, tokenizer_file
+from tagstream.llm.merges import Merges, build_merges, numbered, tokenizer_file
 from tagstream.llm.words import chunks, text_bytes
 
 #: Words whose pieces a worker keeps between texts, and bytes of new words indexed at once.
@@ -170,17 +170,17 @@ def _encoder(shared):
     def encode(texts: pa.Array) -> pa.Array:
         matcher = PieceMatcher(shared.value)
         data, bounds = text_bytes(texts)
-        known: dict[bytes, int] = {}
+        known = numbered()
         pieces, ends = [np.zeros(0, np.int32)], np.zeros(1, np.int64)
         found, sizes = [np.zeros(0, np.int32)], []
         for first, last in chunks(bounds):
             if len(known) > KEPT_WORDS:
-                known, pieces, ends = {}, [np.zeros(0, np.int32)], np.zeros(1, np.int64)
+                known, pieces, ends = numbered(), [np.zeros(0, np.int32)], np.zeros(1, np.int64)
             before, words, n_words = len(known), [], []
             for start, end in zip(bounds[first:last].tolist(), bounds[first + 1 : last + 1].tolist(), strict=True):
                 text = data[start:end].tobytes().replace(_MARK.encode(), b" ")
                 own = _WORDS.findall(b" " + text) if text else []
-                words += [known.setdefault(w, len(known)) for w in own]
+                words += map(known.__getitem__, own)
                 n_words.append(len(own))
             for slab in _slabs(list(known)[before:]):
                 ids, count = matcher.encode(slab)

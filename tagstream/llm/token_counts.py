@@ -14,7 +14,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagstream.llm.merges import Merges, read_ranks, tokenizer_file
+from tagstream.llm.merges import Merges, numbered, read_ranks, tokenizer_file
 from tagstream.llm.words import chunks, make_screen, mix, screened, text_bytes
 
 #: How byte-level tokenizers cut texts before they merge.
@@ -94,15 +94,15 @@ def count_tokens(documents: DataFrame, *, ranks: str | None = None, text: str =
     def count(texts: pa.Array) -> pa.Array:
         counter, cut = TrieCounter(shared.value), regex.compile(PATTERN).findall
         data, bounds = text_bytes(texts)
-        known: dict[str, int] = {}
+        known = numbered()
         counts, totals = np.zeros(0, np.int64), []
         for first, last in chunks(bounds):
             if len(known) > KEPT_WORDS:
-                known, counts = {}, np.zeros(0, np.int64)
+                known, counts = numbered(), np.zeros(0, np.int64)
             before, words, sizes = len(known), [], []
             for start, end in zip(bounds[first:last].tolist(), bounds[first + 1 : last + 1].tolist(), strict=True):
                 own = cut(data[start:end].tobytes().decode())
-                words += [known.setdefault(w, len(known)) for w in own]
+                words += map(known.__getitem__, own)
                 sizes.append(len(own))
             new = [w.encode() for w in list(known)[before:]]
             order = sorted(range(len(new)), key=new.__getitem__)
