@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagstream.llm import decontamination, exact_dedup, language, line_dedup, main_text, near_dedup, piece_coding, token_counts, toxicity
+from tagstream.llm import decontamination, exact_dedup, language, line_dedup, main_text, near_dedup, personal_data, piece_coding, token_counts, toxicity
 from tagstream.session import table_path
 
 
@@ -108,3 +108,11 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every web page: page_id, url, text, n_chars."""
     found = main_text.extract_main_text(_table(spark, tables_dir, "pages").select("page_id", "url", "html"))
     return found.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
+def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document: doc_id, counts by format, base_sha256 (of those spans) and all spans."""
+    found = personal_data.find_personal_data(_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    counts = [personal_data.span_count("base", kind).alias(f"n_{kind}") for kind in personal_data.KINDS]
+    base = F.sha2(personal_data.spans_text("base"), 256).alias("base_sha256")
+    return found.select(F.col("id").alias("doc_id"), *counts, base, personal_data.spans_text("spans").alias("spans"))
