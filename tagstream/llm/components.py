@@ -7,13 +7,17 @@ from pyspark.sql import functions as F
 
 from tagstream.session import ensure_checkpoint_dir
 
+#: Parts into which a node's neighbours are dealt, so that the middle of a large star is no single task's work.
+PARTS = 16
+
 
 def _point_at_least(edges: DataFrame, larger: bool) -> DataFrame:
     """Let each node's larger (or smaller) neighbours point at the least node around it."""
     down = edges.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("other"))
     around = down.unionByName(down.select(F.col("other").alias("node"), F.col("node").alias("other"))) if larger else down
     least = around.groupBy("node").agg(F.min("other").alias("least")).withColumn("least", F.least("least", "node"))
-    moved = around.join(least, "node")
+    dealt = around.withColumn("part", F.pmod(F.xxhash64("other"), F.lit(PARTS)))
+    moved = dealt.join(least.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))).cast("bigint")), ["node", "part"])
     if larger:
         moved = moved.filter("other > node").select(F.col("other").alias("a"), F.col("least").alias("b"))
     else:
