@@ -17,7 +17,7 @@ def _point_at_least(edges: DataFrame, larger: bool) -> DataFrame:
     around = down.unionByName(down.select(F.col("other").alias("node"), F.col("node").alias("other"))) if larger else down
     least = around.groupBy("node").agg(F.min("other").alias("least")).withColumn("least", F.least("least", "node"))
     dealt = around.withColumn("part", F.pmod(F.xxhash64("other"), F.lit(PARTS)))
-    moved = dealt.join(least.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))).cast("bigint")), ["node", "part"])
+    moved = dealt.join(least.withColumn("part", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(PARTS - 1).cast("bigint")))), ["node", "part"])
     if larger:
         moved = moved.filter("other > node").select(F.col("other").alias("a"), F.col("least").alias("b"))
     else:
