@@ -2,15 +2,15 @@
 
 A payload is valid JSON text for our purposes only when it is one JSON object
 and nothing else.  Spark's JSON readers stop after the first value, so
-``{"a":1} trailing words`` would parse; :func:`is_single_json_object` adds the
-missing check.  Top-level fields are parsed as VARIANT so that an absent key
-(SQL NULL) can be told apart from a JSON null (a variant null) and a string
-from a number.
+:func:`parse_fields` puts the text into an array before a closing mark that
+depends on the text: only one object on its own leaves exactly the two of them.
+Top-level fields are parsed as VARIANT so that an absent key (SQL NULL) can be
+told apart from a JSON null (a variant null) and a string from a number.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # JSON's own white space, allowed around a top-level value.
@@ -41,51 +41,38 @@ def is_longer_than(value: Column | str, longer_than: int) -> Column:
     return F.coalesce(F.octet_length(_col(value)) > F.lit(longer_than), F.lit(False))
 
 
-def is_single_json_object(text: Column) -> Column:
-    """True when ``text`` is exactly one JSON object, with only white space around it.
+# Field of the closing mark behind a parsed text.
+_MARK = "__end"
 
-    The object must open and close the text, and the text wrapped in
-    brackets must parse as an array of exactly one object (its fields are
-    skipped, not built): trailing content, a second value, single quotes or
-    raw control characters inside strings make the array unreadable or
-    longer.  NaN and Infinity read as numbers, as common JSON libraries read
-    them.  Never null: anything that cannot be read as one object gives false.
-    """
-    wrapped = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<struct<>>", {"allowSingleQuotes": "false"})
-    return F.coalesce(
-        text.rlike("^" + _JSON_WS + r"\{") & text.rlike(r"\}" + _JSON_WS + "$") & (F.size(wrapped) == F.lit(1)),
-        F.lit(False),
-    )
-
-
-# Field that receives the text of a record the strict JSON parser rejects.
-CORRUPT = "_corrupt_record"
 
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """Let the session's JSON reader keep the last value of a repeated key, as common JSON libraries do."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
-def variant_fields_ddl(fields: list[str]) -> str:
-    """DDL of a struct whose listed top-level JSON fields are parsed as VARIANT.
 
-    It ends with a string field :data:`CORRUPT`, set when the parser rejects
-    the text (for instance a raw control character inside a string).
-    """
-    return ", ".join([f"`{f}` variant" for f in fields] + [f"`{CORRUPT}` string"])
+def _mark(text: Column) -> Column:
+    return F.xxhash64(text)
 
 
 def parse_fields(text: Column, fields: list[str]) -> Column:
-    """Parse JSON text into a struct of the listed top-level fields (as variants) and :data:`CORRUPT`.
+    """Parse JSON text once, its listed top-level fields as variants; read it with :func:`single_object`.
 
     The parser follows standard JSON: single-quoted strings and raw control
     characters inside strings are rejected (NaN and Infinity, which common
     JSON libraries accept, are read as numbers).
     """
-    return F.from_json(
-        text, variant_fields_ddl(fields), {"columnNameOfCorruptRecord": CORRUPT, "allowSingleQuotes": "false"}
-    )
+    ddl = ", ".join([f"`{f}` variant" for f in fields] + [f"`{_MARK}` bigint"])
+    marked = F.concat(F.lit("["), text, F.lit(f',{{"{_MARK}":'), _mark(text).cast("string"), F.lit("}]"))
+    return F.from_json(marked, f"array<struct<{ddl}>>", {"allowSingleQuotes": "false"})
+
 
+def single_object(text: Column, parsed: Column) -> Column:
+    """The fields of a text that is one JSON object with only white space around it, else null.
 
-def is_clean_json_object(text: Column, parsed: Column) -> Column:
-    """One JSON object that the strict parser accepted (see :func:`parse_fields`)."""
-    return is_single_json_object(text) & parsed.getField(CORRUPT).isNull()
+    ``parsed`` is :func:`parse_fields` of the same text.
+    """
+    alone = (F.size(parsed) == F.lit(2)) & (F.get(parsed, F.lit(1)).getField(_MARK) == _mark(text))
+    return F.when(alone & text.rlike("^" + _JSON_WS + r"\{"), F.get(parsed, F.lit(0)))
 
 
 def variant_type(v: Column) -> Column:

@@ -46,15 +46,18 @@ def encode_envelopes(statuses: DataFrame) -> DataFrame:
     return statuses.select("id", env.json_encode(env.envelope_struct()).alias("value"))
 
 
-def parse_envelope(value: Column | str = "value") -> Column:
-    """The five top-level envelope fields of a payload, each parsed as a variant."""
-    return pl.parse_fields(pl.payload_string(value), _TOP_FIELDS)
+def with_envelope(records: DataFrame, payload: Column) -> DataFrame:
+    """Add ``_envelope``: the payload's five envelope fields as variants, null unless it is one JSON object."""
+    pl.accept_repeated_keys(records.sparkSession)
+    text = pl.payload_string(payload)
+    parsed = with_column_once(records, "_parsed", pl.parse_fields(text, _TOP_FIELDS))
+    return parsed.withColumn("_envelope", pl.single_object(text, F.col("_parsed"))).drop("_parsed")
 
 
 def envelope_reason(value: Column | str, parsed: Column) -> Column:
     """Why a payload is not a valid envelope, or null when it is one.
 
-    ``parsed`` is :func:`parse_envelope` of the same payload.
+    ``parsed`` is the ``_envelope`` of the same payload (see :func:`with_envelope`).
     """
     text = pl.payload_string(value)
     missing = (
@@ -66,7 +69,7 @@ def envelope_reason(value: Column | str, parsed: Column) -> Column:
     )
     return (
         F.when(~pl.is_utf8(text), F.lit("not_utf8"))
-        .when(~pl.is_clean_json_object(text, parsed), F.lit("not_json"))
+        .when(parsed.isNull(), F.lit("not_json"))
         .when(missing, F.lit("missing_field"))
     )
 
@@ -102,7 +105,7 @@ def decode_payloads(
     """
     columns = records.columns
     guarded = records.where(pl.is_longer_than("value", longer_than))
-    parsed = with_column_once(guarded, "_envelope", parse_envelope("value"))
+    parsed = with_envelope(guarded, F.col("value"))
     reason = envelope_reason(F.col("value"), F.col("_envelope"))
     extra = [F.col("_envelope").alias("envelope")] if keep_parsed else []
     return parsed.select(*columns, reason.alias("reason"), *envelope_leaves(F.col("_envelope")), *extra)
@@ -113,22 +116,24 @@ def reencode_envelope(parsed: Column) -> Column:
 
     Leaves are copied as they were (a JSON null stays null, an absent leaf
     stays absent, every value keeps its JSON type); fields outside the
-    envelope, such as user.time_zone, are dropped.
+    envelope, such as user.time_zone, are dropped.  A user or location that
+    is not an object is copied whole.
     """
-    user = parsed.getField("user")
-    location = parsed.getField("location")
 
-    def sub(v: Column, name: str) -> Column:
-        return F.variant_get(v, f"$.{name}", "variant").alias(name)
-
-    envelope = F.struct(
-        F.struct(*[sub(user, n) for n in ("id", "name", "screen_name", "profile_image_url")]).alias("user"),
-        F.struct(sub(location, "lat"), sub(location, "lon")).alias("location"),
-        parsed.getField("id").alias("id"),
-        parsed.getField("created_at").alias("created_at"),
-        parsed.getField("text").alias("text"),
-    )
-    return F.to_json(envelope).cast("binary")
+    def trimmed(field: str, leaves: tuple[str, ...]) -> Column:
+        v = parsed.getField(field)
+        kept = F.struct(*[F.variant_get(v, f"$.{n}", "variant").alias(n) for n in leaves])
+        return F.when(pl.is_json_object(v), F.to_json(kept)).otherwise(F.to_json(v))
+
+    rest = F.to_json(F.struct(*[parsed.getField(n).alias(n) for n in ("id", "created_at", "text")]))
+    return F.concat(
+        F.lit('{"user":'),
+        trimmed("user", ("id", "name", "screen_name", "profile_image_url")),
+        F.lit(',"location":'),
+        trimmed("location", ("lat", "lon")),
+        F.lit(","),
+        F.substring(rest, F.lit(2), F.length(rest)),
+    ).cast("binary")
 
 
 def valid_envelopes(decoded: DataFrame) -> DataFrame:

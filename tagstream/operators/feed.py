@@ -82,9 +82,11 @@ def classify_feed_lines(lines: DataFrame) -> DataFrame:
     fields stay in generated code.
     """
     value = F.col("value")
-    parsed = with_column_once(lines, "_post", pl.parse_fields(value, _FIELDS))
+    pl.accept_repeated_keys(lines.sparkSession)
+    parsed = with_column_once(lines, "_parsed", pl.parse_fields(value, _FIELDS))
+    parsed = parsed.withColumn("_post", pl.single_object(value, F.col("_parsed")))
     p = F.col("_post")
-    is_object = pl.is_clean_json_object(value, p)
+    is_object = p.isNotNull()
     blank = F.coalesce(value.rlike("^" + WHITESPACE_CLASS + "*$"), F.lit(True))
     control = blank | (is_object & (p.getField("delete").isNotNull() | p.getField("limit").isNotNull()))
     created_text = pl.leaf(p.getField("created_at"), "$", "string")

@@ -13,12 +13,8 @@ Plan shape, for a table far larger than memory:
    non-matching text never leaves its task.  Spark runs this ``max_by`` as a
    sort-based aggregation (its buffer is not fixed-width), partial before
    the shuffle, so an id repeated many times costs one row per task.
-2. A capped search (:func:`newest_matches`) cuts the newest ``n`` with a
-   bounded top-n and brings those ``n`` ids to the Spark driver (``n`` is the
-   caller's cap, a proven bound).  The chosen copies of just those ids are
-   then fetched with an id-range filter, which Spark pushes into the Parquet
-   scan (ids rise with posting time, so only the row groups of the newest
-   posts are read), and a broadcast semi-join with the ``n`` ids.
+2. A capped search (:func:`newest_matches`) carries the whole chosen copy of
+   each match and cuts the newest ``n`` with a top-n, in the same pass.
 """
 
 from __future__ import annotations
@@ -31,9 +27,6 @@ from pyspark.sql import functions as F
 from tagstream.functions.tags import has_whole_tag
 from tagstream.schemas import FLU
 
-# A capped search brings at most this many ids to the Spark driver.
-MAX_CAPPED_IDS = 1_000_000
-
 
 def copy_order() -> Column:
     """Which copy of an id represents it: largest retweet_count, then favorite_count.
@@ -79,11 +72,6 @@ def search_order() -> list[Column]:
     return [F.col("created_at").desc(), F.col("id").desc()]
 
 
-def newest_match_ids(statuses: DataFrame, term: str, n: int) -> DataFrame:
-    """Ids and times of the ``n`` newest matching statuses (a bounded top-n)."""
-    return best_copies(statuses, term, carry=("created_at",)).orderBy(*search_order()).limit(n)
-
-
 def newest_matches(statuses: DataFrame, term: str = FLU, n: int = 5000) -> DataFrame:
     """The ``n`` newest statuses carrying ``term``, whole rows of their chosen copies.
 
@@ -91,17 +79,9 @@ def newest_matches(statuses: DataFrame, term: str = FLU, n: int = 5000) -> DataF
     """
     if n < 0:
         raise ValueError("n must be non-negative")
-    if n > MAX_CAPPED_IDS:
-        raise ValueError(f"a capped search keeps at most {MAX_CAPPED_IDS} statuses")
-    ids = [row["id"] for row in newest_match_ids(statuses, term, n).select("id").collect()]
-    if not ids:
-        return statuses.where(F.lit(False))
-    wanted = statuses.sparkSession.createDataFrame([(i,) for i in ids], "id bigint")
-    in_range = statuses.where(F.col("id").between(min(ids), max(ids)))
-    copies = in_range.join(F.broadcast(wanted), "id", "left_semi")
     columns = statuses.columns
-    chosen = copies.groupBy("id").agg(F.max_by(F.struct(*[F.col(c) for c in columns]), copy_order()).alias("r"))
-    return chosen.select("r.*")
+    matches = best_copies(statuses, term, carry=[c for c in columns if c != "id"])
+    return matches.orderBy(*search_order()).limit(n).select(*columns)
 
 
 def search_page(statuses: DataFrame, term: str = FLU, size: int = 15) -> DataFrame:

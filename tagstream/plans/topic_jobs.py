@@ -18,7 +18,7 @@ from tagstream.operators.dumps import in_log_order, payload_texts, record_lines
 from tagstream.operators.envelopes import (
     decode_payloads,
     envelope_reason,
-    parse_envelope,
+    with_envelope,
     quarantined,
     decode_envelopes,
     valid_envelopes,
@@ -225,9 +225,8 @@ def topic_row_counts(spark: SparkSession, tables_dir: str, topic: str = TOPIC) -
     records = _records(spark, tables_dir, [topic])
     reason_col = F.col("reason")
     collected = pl.is_longer_than("value", MIN_PAYLOAD_BYTES)
-    decoded = records.select(
-        collected.alias("collected"),
-        F.when(collected, envelope_reason(F.col("value"), parse_envelope("value"))).alias("reason"),
+    decoded = with_envelope(records, F.when(collected, F.col("value"))).select(
+        collected.alias("collected"), envelope_reason(F.col("value"), F.col("_envelope")).alias("reason")
     )
     return decoded.agg(
         F.count(F.lit(1)).alias("all_records"),

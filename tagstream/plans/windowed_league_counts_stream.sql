@@ -1,5 +1,5 @@
--- Hourly label counts of tracked statuses, for the windows the watermark has closed when the
--- whole table arrives at once: windows ending no later than the latest posting time minus 3 days.
+-- Hourly label counts of tracked statuses; a window is closed when the latest posting time is
+-- three days past its end.
 WITH tracked AS (
   SELECT created_at,
          array_to_string(list_sort(list_distinct(list_filter(
@@ -14,6 +14,6 @@ WITH tracked AS (
   FROM tracked
   GROUP BY 1, 2
 )
-SELECT window_start, window_start + INTERVAL 1 HOUR AS window_end, hashtags, count
+SELECT window_start, window_start + INTERVAL 1 HOUR AS window_end, hashtags, count,
+       window_start + INTERVAL 1 HOUR <= w AT TIME ZONE 'UTC' AS closed
 FROM windows, watermark
-WHERE window_start + INTERVAL 1 HOUR <= w AT TIME ZONE 'UTC'

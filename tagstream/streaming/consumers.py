@@ -236,32 +236,31 @@ def windowed_label_count_writer(
     checkpoint: str,
     tags: Iterable[str] = LEAGUES,
     window: str = "1 hour",
-    lateness: str = "3 days",
     fmt: str = "parquet",
     max_files_per_trigger: int | None = None,
 ) -> DataStreamWriter:
-    """Event-time counts of tracked statuses per window and label.
+    """Event-time counts of tracked statuses per window and label, the full table after every batch.
 
-    A window is written once, when the watermark (latest posting time seen
-    minus ``lateness``) passes its end; rows arriving later than that are
-    not counted.  State holds only the open windows.
+    Every status counts in its window, however late it arrives; ``latest`` is
+    the latest posting time in the window.  State holds one row per window
+    and label.
     """
     tags = tuple(tags)
     statuses = status_stream(spark, source, fmt, max_files_per_trigger)
     counts = (
         statuses.where(has_whole_tag("text", tags))
         .select("created_at", hashtag_label("text", tags).alias("hashtags"))
-        .withWatermark("created_at", lateness)
         .groupBy(F.window("created_at", window).alias("w"), "hashtags")
-        .agg(F.count(F.lit(1)).alias("count"))
+        .agg(F.count(F.lit(1)).alias("count"), F.max("created_at").alias("latest"))
         .select(
             F.col("w.start").alias("window_start"),
             F.col("w.end").alias("window_end"),
             "hashtags",
             "count",
+            "latest",
         )
     )
-    return append_parquet(counts, sink, checkpoint)
+    return full_table(counts, sink, checkpoint)
 
 
 def feed_landing_writers(

@@ -20,14 +20,8 @@ BATCH_INTERVAL = "5 seconds"
 
 WriterFactory = Callable[[], DataStreamWriter]
 
-# Upper bound on state partitions for aggregates whose state is a few rows per
-# label, zone or open window.
-SMALL_STATE_PARTITIONS = 32
-
-
-def small_state_partitions(spark: SparkSession) -> int:
-    """State partitions for a stateful query whose state stays small."""
-    return max(1, min(spark.sparkContext.defaultParallelism, SMALL_STATE_PARTITIONS))
+# State partitions of aggregates whose state is a few rows per label, zone or window.
+SMALL_STATE_PARTITIONS = 8
 
 
 @contextmanager

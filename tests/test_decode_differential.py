@@ -48,6 +48,11 @@ TRICKY = [
     json.dumps(BASE, indent=2).encode(),
     (" \n" + json.dumps(BASE) + "\r\n\t").encode(),
     json.dumps(BASE).encode() + b"x",
+    json.dumps(BASE).encode() + b"] junk {x}",
+    json.dumps(BASE).encode() + b'][{"a":1}',
+    json.dumps(BASE).encode() + b',{"a":1}',
+    json.dumps(BASE).replace('"name": "n"', '"name": "m", "name": "n"').encode(),
+    json.dumps(BASE).replace('"lat": "0"', '"lat": "1", "lat": "0"').encode(),
     json.dumps(BASE).encode() + json.dumps(BASE).encode(),
     json.dumps([BASE]).encode(),
     json.dumps({**BASE, "text": None}).encode(),

@@ -147,13 +147,17 @@ def test_relay_keeps_leaves_and_drops_extra_fields(spark):
     )
     from tagstream.operators.envelopes import reencode_envelope
 
-    recs = records(spark, [record(full, 0), record(partial, 1)])
+    bare = b'{"user": null, "location": "nowhere", "id": 12, "created_at": "c", "text": "a text of more than fifty bytes", "x": 1}'
+    recs = records(spark, [record(full, 0), record(partial, 1), record(bare, 2)])
     out = valid_envelopes(decode_payloads(recs, keep_parsed=True)).select("offset", reencode_envelope(F.col("envelope")).alias("v"))
     got = {r.offset: json.loads(bytes(r.v)) for r in out.collect()}
     assert got[0] == json.loads(full)
     want = json.loads(partial)
     del want["user"]["time_zone"]
     assert got[1] == want
+    want = json.loads(bare)
+    del want["x"]
+    assert got[2] == want
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])

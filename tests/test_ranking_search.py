@@ -182,10 +182,13 @@ def test_ingest_rate_slots_start_on_multiples_of_the_batch(spark):
     ]
 
 
-def test_capped_search_refuses_caps_beyond_its_driver_bound(spark):
-    df = statuses(spark, [status(1, "#flu")])
-    with pytest.raises(ValueError, match="at most"):
-        search.newest_matches(df, "#flu", search.MAX_CAPPED_IDS + 1)
+def test_capped_search_is_one_plan_without_an_upper_limit(spark):
+    df = statuses(spark, [status(i, "#flu" if i % 3 else "calm", created=f"2017-12-09 03:{i:02d}:00") for i in range(30)])
+    spark.sparkContext.setJobGroup("declare-search", "")
+    found = search.newest_matches(df, "#flu", 7)
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup("declare-search")
+    assert sorted(r.id for r in found.collect()) == [20, 22, 23, 25, 26, 28, 29]
+    assert search.newest_matches(df, "#flu", 2_000_000).count() == 20
     with pytest.raises(ValueError, match="non-negative"):
         search.newest_matches(df, "#flu", -1)
     assert search.newest_matches(df, "#flu", 0).count() == 0

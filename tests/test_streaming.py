@@ -139,22 +139,18 @@ def test_feed_stream_equals_batch(spark, tables, scratch):
     assert Counter(map(str, got.collect())) == Counter(map(str, want.select(*got.columns).collect()))
 
 
-def test_windowed_counts_match_batch_for_closed_windows(spark, tables, scratch):
+def test_windowed_counts_match_the_batch_however_the_input_is_split(spark, tables, scratch):
     src = spark.read.schema(STATUS).parquet(f"{tables['sf0.001']}/statuses.parquet")
     landing, sink, ckpt = (f"{scratch}/{n}" for n in ("landing", "sink", "ckpt"))
-    land(src.orderBy("created_at"), landing, 1)
-    drain(cs.windowed_label_count_writer(spark, landing, sink, ckpt, lateness="1 hour"))
-    drain(cs.windowed_label_count_writer(spark, landing, sink, ckpt, lateness="1 hour"))
-    got = spark.read.parquet(sink)
-    assert got.count() > 0
+    land(src.orderBy(F.desc("created_at")), landing, 3)
+    drain(cs.windowed_label_count_writer(spark, landing, sink, ckpt, max_files_per_trigger=1))
+    got = spark.read.parquet(sink).select("window_start", "hashtags", "count")
     batch = (
         lb.status_labels(src)
         .groupBy(F.window("created_at", "1 hour").alias("w"), "hashtags").count()
         .select(F.col("w.start").alias("window_start"), "hashtags", "count")
     )
-    joined = got.join(batch, ["window_start", "hashtags"], "left")
-    # A closed window never counts more than the batch; rows later than the watermark are dropped.
-    assert joined.where(batch["count"].isNull() | (got["count"] > batch["count"])).count() == 0
+    assert sorted(got.collect()) == sorted(batch.collect())
 
 
 def test_landing_reads_json_files_with_the_declared_schema(spark, tables, scratch):
@@ -200,22 +196,17 @@ def test_ingest_then_replay_equals_status_leaderboard(spark, tables, scratch):
         assert sorted(replayed.collect()) == sorted(direct.collect()), scale
 
 
-def test_windows_close_once_and_drop_rows_later_than_the_watermark(spark, scratch):
+def test_late_statuses_still_count_in_their_window(spark, scratch):
     from rows import status, statuses
 
     landing, sink, ckpt = (f"{scratch}/{n}" for n in ("landing", "sink", "ckpt"))
-    early = [status(1, "#NFL", created="2017-11-01 10:05:00"), status(2, "#NFL", created="2017-11-01 10:15:00")]
-    later = [status(3, "#NBA", created="2017-11-09 12:00:00")]
-    statuses(spark, early + later).write.parquet(f"{landing}/a")
-    drain(cs.windowed_label_count_writer(spark, f"{landing}/*", sink, ckpt, lateness="2 days"))
-    statuses(spark, [status(4, "#NFL", created="2017-11-01 10:30:00")]).write.parquet(f"{landing}/b")
-    statuses(spark, [status(5, "#NBA", created="2017-11-12 00:00:00")]).write.parquet(f"{landing}/c")
-    drain(cs.windowed_label_count_writer(spark, f"{landing}/*", sink, ckpt, lateness="2 days"))
+    early = [status(1, "#NFL", created="2017-11-01 10:05:00"), status(2, "#NBA", created="2017-11-12 12:00:00")]
+    statuses(spark, early).write.parquet(f"{landing}/a")
+    drain(cs.windowed_label_count_writer(spark, f"{landing}/*", sink, ckpt))
+    statuses(spark, [status(3, "#NFL", created="2017-11-01 10:30:00")]).write.parquet(f"{landing}/b")
+    drain(cs.windowed_label_count_writer(spark, f"{landing}/*", sink, ckpt))
     got = {(str(r.window_start), r.hashtags): r["count"] for r in spark.read.parquet(sink).collect()}
-    assert got[("2017-11-01 10:00:00", "#NFL")] == 2  # the late row of 10:30 is not counted
-    assert got[("2017-11-09 12:00:00", "#NBA")] == 1  # closed by the watermark of the second batch
-    assert ("2017-11-12 00:00:00", "#NBA") not in got  # still open
-    assert len(got) == spark.read.parquet(sink).count()  # each window written once
+    assert got == {("2017-11-01 10:00:00", "#NFL"): 2, ("2017-11-12 12:00:00", "#NBA"): 1}
 
 
 def test_a_failing_stream_raises_to_the_caller(spark, scratch):
