@@ -156,7 +156,7 @@ def _predictor(shared):
             codes, word_starts, middle = _grams(own, inner)
             words = np.diff(np.searchsorted(middle[word_starts], inner + np.arange(len(inner))))
             shares = np.zeros((last - first, len(names)))
-            if len(word_starts):
+            if len(word_starts) and len(names):
                 likelihood = np.stack([np.add.reduceat(row[codes], word_starts) for row in profiles.grams], axis=1)
                 likelihood = np.exp(likelihood - likelihood.max(axis=1, keepdims=True)) + np.float32(1e-9)
                 shares[words > 0] = mixtures(likelihood, words[words > 0], prior)
