@@ -5,6 +5,8 @@ from __future__ import annotations
 import contextlib
 import io
 
+import re
+
 import pytest
 
 from tagstream.__main__ import reports
@@ -72,26 +74,15 @@ def test_top_k_is_bounded_not_a_full_sort(spark, tables):
         assert "TakeOrderedAndProject" in plan(df)
 
 
-def test_capped_search_cuts_ids_then_fetches_them(spark, tables):
-    from tagstream.operators.search import newest_match_ids
-    from tagstream.sources.statuses import read_statuses
-
-    statuses = read_statuses(spark, f"{tables['sf0.001']}/statuses.parquet")
-    assert "TakeOrderedAndProject" in plan(newest_match_ids(statuses, "#flu", 15))
-    page = plan(search_jobs.search_page(spark, tables["sf0.001"]))
-    assert "BroadcastHashJoin" in page and "LeftSemi" in page
-    assert "GreaterThanOrEqual(id," in page and "LessThanOrEqual(id," in page
+def test_capped_search_reads_the_table_once_and_cuts_by_top_n(spark, tables):
+    page = plan(search_jobs.search_capped(spark, tables["sf0.001"]))
+    assert "TakeOrderedAndProject" in page and "Join" not in page
+    assert len(re.findall(r"^\(\d+\) Scan parquet", page, re.MULTILINE)) <= 1
 
 
 def test_payloads_are_parsed_once(spark, tables):
-    valid_path = optimized(topic_jobs.hashtag_counts(spark, tables["sf0.001"]))
-    # One parse of the envelope fields and one skip-parse of the bracketed text, each once.
-    assert valid_path.count("from_json(StructField(user,VariantType") == 1
-    assert valid_path.count("from_json") == 2
-    quarantine_path = optimized(topic_jobs.quarantined_payloads(spark, tables["sf0.001"]))
-    # The envelope fields are parsed once; the cheap checks above the parse are repeated
-    # only for the rows the quarantine filter keeps.
-    assert quarantine_path.count("from_json(StructField(user,VariantType") == 1
+    for job in (topic_jobs.hashtag_counts, topic_jobs.quarantined_payloads, topic_jobs.topic_row_counts):
+        assert optimized(job(spark, tables["sf0.001"])).count("from_json") == 1, job
 
 
 BATCH_REPORTS = {name: fn for name, fn in reports().items() if fn.__module__ != "tagstream.plans.stream_jobs"}
@@ -104,8 +95,7 @@ def test_every_batch_report_stays_in_the_jvm_without_cross_joins(spark, tables,
         assert bad not in text, (name, bad)
 
 
-# Reports whose broadcast side has a proven bound: the capped search's ids (at
-# most its cap) and the per-partition offsets of a global rank.
+# Reports whose broadcast side has a proven bound: the per-partition offsets of a global rank.
 BOUNDED_BROADCASTS = {
     "search_capped", "search_first_status", "flu_search_table", "timezone_counts", "timezone_leaderboard",
     "search_table_head", "search_page", "flu_timezone_counts_all",
