@@ -30,7 +30,6 @@ from tagstream.operators.tables import flatten_envelope
 from tagstream.schemas import FLU, LEAGUES
 from tagstream.sources.statuses import feed_line_stream, status_stream
 from tagstream.sources.topics import topic_subscribe
-from tagstream.streaming.runner import state_partitions
 
 QUARANTINE_COLUMNS = ["topic", "partition", "offset", "value", "reason"]
 
@@ -278,24 +277,3 @@ def feed_landing_writers(
         append_parquet(posts, sink, consumer_checkpoint(checkpoints, "feed-posts")),
         append_parquet(feed_quarantine(classified), quarantine_sink, consumer_checkpoint(checkpoints, "feed-quarantine")),
     ]
-
-
-def drain_all(writers: list[DataStreamWriter], spark: SparkSession | None = None, partitions: int | None = None) -> None:
-    """Drain the queries of one job side by side: start all, then wait for all.
-
-    Raises if any query failed, after stopping the others.  With ``spark``
-    and ``partitions``, new stateful queries start with that many state
-    partitions.
-    """
-    if spark is None:
-        queries = [w.trigger(availableNow=True).start() for w in writers]
-    else:
-        with state_partitions(spark, partitions):
-            queries = [w.trigger(availableNow=True).start() for w in writers]
-    try:
-        for query in queries:
-            query.awaitTermination()
-    finally:
-        for query in queries:
-            if query.isActive:
-                query.stop()

@@ -9,6 +9,7 @@ The caller's Spark session is never stopped.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
@@ -18,7 +19,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 # Micro-batch cadence of the ingest job.
 BATCH_INTERVAL = "5 seconds"
 
-WriterFactory = Callable[[], DataStreamWriter]
+WritersFactory = Callable[[], list[DataStreamWriter]]
 
 # State partitions of aggregates whose state is a few rows per label, zone or window.
 SMALL_STATE_PARTITIONS = 8
@@ -66,18 +67,43 @@ def drain(writer: DataStreamWriter, spark: SparkSession | None = None, partition
     return query
 
 
-def timed_run(make_writer: WriterFactory, seconds: float, interval: str = BATCH_INTERVAL) -> StreamingQuery:
-    """Run micro-batches for ``seconds``, stop, then publish the backlog and stop.
+def drain_all(writers: list[DataStreamWriter], spark: SparkSession | None = None, partitions: int | None = None) -> None:
+    """Drain the queries of one job side by side: start all, then wait for all.
 
-    ``make_writer`` builds the same query (same checkpoint) each time it is
-    called.  The closing pass takes the whole backlog, so it can outlast
+    Raises if any query failed, after stopping the others.  With ``spark``
+    and ``partitions``, new stateful queries start with that many state
+    partitions.
+    """
+    if spark is None:
+        queries = [w.trigger(availableNow=True).start() for w in writers]
+    else:
+        with state_partitions(spark, partitions):
+            queries = [w.trigger(availableNow=True).start() for w in writers]
+    try:
+        for query in queries:
+            query.awaitTermination()
+    finally:
+        for query in queries:
+            if query.isActive:
+                query.stop()
+
+
+def timed_run(make_writers: WritersFactory, seconds: float, interval: str = BATCH_INTERVAL) -> None:
+    """Run the micro-batches of one job's queries for ``seconds``, stop, then publish the backlog and stop.
+
+    ``make_writers`` builds the same queries (same checkpoints) each time it
+    is called.  The closing pass takes the whole backlog, so it can outlast
     ``seconds``.
     """
-    query = micro_batch(make_writer(), interval)
+    until = time.monotonic() + seconds
+    queries = [micro_batch(w, interval) for w in make_writers()]
     try:
-        query.awaitTermination(seconds)
+        for query in queries:
+            query.awaitTermination(max(until - time.monotonic(), 0.001))
     finally:
-        query.stop()
-    if query.exception() is not None:
-        raise RuntimeError(f"streaming query failed: {query.exception()}")
-    return drain(make_writer())
+        for query in queries:
+            query.stop()
+    for query in queries:
+        if query.exception() is not None:
+            raise RuntimeError(f"streaming query failed: {query.exception()}")
+    drain_all(make_writers())

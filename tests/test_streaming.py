@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import json
 from collections import Counter
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -18,7 +19,7 @@ from tagstream.plans import leaderboards as lb
 from tagstream.schemas import FEED_LINE, RECORD, STATUS
 from tagstream.streaming import consumers as cs
 from tagstream.streaming.ingest import read_messages, read_text_tap, run_ingest
-from tagstream.streaming.runner import drain
+from tagstream.streaming.runner import drain, drain_all
 
 CUT = "2017-12-01 00:00:00"
 
@@ -49,6 +50,26 @@ def test_ingest_publishes_each_tracked_row_once_across_restarts(spark, tables, s
     assert all(r.key is None and r.topic == "Twitter" for r in got.collect())
 
 
+def test_a_batch_run_again_reaches_subscribers_once(spark, scratch):
+    from rows import status, statuses
+
+    landing, topic, tap, ckpt, landed = (f"{scratch}/{n}" for n in ("landing", "topic", "tap", "ckpt", "landed"))
+    statuses(spark, [status(i, "#NFL") for i in range(3)]).repartition(3).write.parquet(landing)
+
+    def publish_and_subscribe():
+        run_ingest(spark, landing, "Twitter", 0, topic, tap, ckpt, max_files_per_trigger=1)
+        drain(cs.subscription_writer(spark, topic, landed, f"{scratch}/consumers", "reader", ["Twitter"]))
+        return spark.read.parquet(landed).count(), read_messages(spark, topic).count(), read_text_tap(spark, tap).count()
+
+    assert publish_and_subscribe() == (3, 3, 3)
+    batches = sorted(p.name for p in Path(f"{ckpt}/messages/commits").iterdir() if p.name.isdigit())
+    assert len(batches) == len(list(Path(landing).glob("*.parquet"))) > 1
+    for query in ("messages", "texts"):  # as if the job had died before it noted its last batch as done
+        for name in (batches[-1], f".{batches[-1]}.crc"):
+            Path(f"{ckpt}/{query}/commits/{name}").unlink()
+    assert publish_and_subscribe() == (3, 3, 3)
+
+
 def test_timed_run_stops_then_publishes_the_backlog(spark, tables, scratch):
     src = spark.read.schema(STATUS).parquet(f"{tables['sf0.001']}/statuses.parquet")
     landing, topic, tap, ckpt = (f"{scratch}/{n}" for n in ("landing", "topic", "tap", "ckpt"))
@@ -77,9 +98,9 @@ def test_running_label_counts_equal_batch_counts(spark, tables, scratch):
     landing, sink, quarantine, ckpts = (f"{scratch}/{n}" for n in ("landing", "sink", "q", "ckpts"))
     first, second = split_by_time(recs, "timestamp")
     land(first, landing, 3)
-    cs.drain_all(cs.label_count_writers(spark, landing, sink, quarantine, ckpts, max_files_per_trigger=1))
+    drain_all(cs.label_count_writers(spark, landing, sink, quarantine, ckpts, max_files_per_trigger=1))
     land(second, landing, 3)
-    cs.drain_all(cs.label_count_writers(spark, landing, sink, quarantine, ckpts, max_files_per_trigger=1))
+    drain_all(cs.label_count_writers(spark, landing, sink, quarantine, ckpts, max_files_per_trigger=1))
     want = lb.hashtag_counts(lb.league_table(recs.where("topic = 'Twitter'")))
     assert sorted(spark.read.parquet(sink).collect()) == sorted(want.collect())
     bad = decode_payloads(recs.where("topic = 'Twitter'")).where("reason is not null").count()
@@ -91,11 +112,11 @@ def test_league_table_stream_and_relay_once(spark, tables, scratch):
     landing, table, q1, relay, q2, ckpts = (f"{scratch}/{n}" for n in ("landing", "table", "q1", "relay", "q2", "ckpts"))
     first, second = split_by_time(recs, "timestamp")
     land(first, landing, 2)
-    cs.drain_all(cs.league_table_writers(spark, landing, table, q1, ckpts))
-    cs.drain_all(cs.relay_writers(spark, landing, relay, q2, ckpts))
+    drain_all(cs.league_table_writers(spark, landing, table, q1, ckpts))
+    drain_all(cs.relay_writers(spark, landing, relay, q2, ckpts))
     land(second, landing, 2)
-    cs.drain_all(cs.league_table_writers(spark, landing, table, q1, ckpts))
-    cs.drain_all(cs.relay_writers(spark, landing, relay, q2, ckpts))
+    drain_all(cs.league_table_writers(spark, landing, table, q1, ckpts))
+    drain_all(cs.relay_writers(spark, landing, relay, q2, ckpts))
     batch = lb.league_table(recs.where("topic = 'Twitter'"), keep=("partition", "offset"))
     got = spark.read.parquet(table)
     assert Counter(map(tuple, got.collect())) == Counter(map(tuple, batch.select(*got.columns).collect()))
@@ -131,9 +152,9 @@ def test_feed_stream_equals_batch(spark, tables, scratch):
     landing, sink, quarantine, ckpts = (f"{scratch}/{n}" for n in ("landing", "sink", "q", "ckpts"))
     first, second = split_by_time(lines, "received_at")
     land(first, landing, 2)
-    cs.drain_all(cs.feed_landing_writers(spark, landing, sink, quarantine, ckpts))
+    drain_all(cs.feed_landing_writers(spark, landing, sink, quarantine, ckpts))
     land(second, landing, 2)
-    cs.drain_all(cs.feed_landing_writers(spark, landing, sink, quarantine, ckpts))
+    drain_all(cs.feed_landing_writers(spark, landing, sink, quarantine, ckpts))
     want = feed_posts(classify_feed_lines(lines), keep_line=True)
     got = spark.read.parquet(sink)
     assert Counter(map(str, got.collect())) == Counter(map(str, want.select(*got.columns).collect()))
@@ -173,7 +194,7 @@ def test_stateful_queries_start_with_the_given_state_partitions(spark, tables, s
     before = spark.conf.get("spark.sql.shuffle.partitions")
     spark.conf.set("spark.sql.shuffle.partitions", "50")
     try:
-        cs.drain_all(cs.label_count_writers(spark, landing, sink, quarantine, ckpts), spark, 3)
+        drain_all(cs.label_count_writers(spark, landing, sink, quarantine, ckpts), spark, 3)
         assert spark.conf.get("spark.sql.shuffle.partitions") == "50"
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
@@ -227,6 +248,6 @@ def test_a_failing_stream_raises_to_the_caller(spark, scratch):
         )
 
     with pytest.raises((PySparkException, RuntimeError)):
-        timed_run(make, 3, interval="1 second")
+        timed_run(lambda: [make()], 3, interval="1 second")
     with pytest.raises(PySparkException):
         drain(make())
