@@ -127,3 +127,13 @@ def hashtag_label(text: Column | str, tags: Iterable[str] = LEAGUES) -> Column:
     """
     col = F.col(text) if isinstance(text, str) else text
     return F.when(col.isNotNull(), F.concat_ws(" ", *_present_tags(col, tags)))
+
+
+def whole_hashtags(text: Column | str) -> Column:
+    """Distinct hashtags of a text in lower case: '#' not preceded by a word character, and the word behind it.
+
+    '(#Nba!)' holds '#nba', '#NFL#NBA' only '#nfl', 'x#NFL' none.  Null text gives null.
+    """
+    col = F.col(text) if isinstance(text, str) else text
+    pattern = f"(?:^|{_NOT_WORD_CHAR})(#{_WORD_CHAR}+)"
+    return F.array_distinct(F.transform(F.regexp_extract_all(col, F.lit(pattern), F.lit(1)), F.lower))

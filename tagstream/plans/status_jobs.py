@@ -12,12 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tagstream.functions import envelope as env
 from tagstream.functions.tags import hashtag_label, hashtag_tokens as token_list, relevant_hashtags as tag_list
-from tagstream.operators import audit
+from tagstream.operators import audience, audit
 from tagstream.operators.envelopes import encode_envelopes as encode
 from tagstream.operators.filters import track_filter
 from tagstream.operators.tables import flatten_status
 from tagstream.plans import leaderboards as lb
-from tagstream.schemas import LEAGUES
+from tagstream.schemas import FLU, LEAGUES
 from tagstream.session import table_path
 from tagstream.sources.statuses import read_statuses
 
@@ -91,3 +91,12 @@ def flatten_statuses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every status as a row of the fifteen-column search table."""
     return flatten_status(_statuses(spark, tables_dir))
 
+
+def flu_share_by_timezone(spark: SparkSession, tables_dir: str, term: str = FLU) -> DataFrame:
+    """Weekly share of statuses with ``term`` per author time zone: week, userTimezone, statuses, flu_statuses, share."""
+    return audience.term_share_by_timezone(_statuses(spark, tables_dir), term)
+
+
+def league_companion_tags(spark: SparkSession, tables_dir: str, tags: Iterable[str] = LEAGUES) -> DataFrame:
+    """Statuses per tracked tag and other hashtag beside it, to choose what to track next: tag, companion, statuses."""
+    return audience.companion_tags(_statuses(spark, tables_dir), tuple(tags))

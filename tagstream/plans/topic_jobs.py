@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagstream.functions import payloads as pl
-from tagstream.operators import audit
+from tagstream.operators import audience, audit
 from tagstream.operators.dumps import in_log_order, payload_texts, record_lines
 from tagstream.operators.envelopes import (
     decode_payloads,
@@ -36,6 +36,7 @@ from tagstream.operators.tables import (
 from tagstream.plans import leaderboards as lb
 from tagstream.schemas import ENVELOPE_LEAVES, LEAGUE_TABLE_COLUMNS, LEAGUES, MIN_PAYLOAD_BYTES, RECORD
 from tagstream.session import new_run_folder, table_path
+from tagstream.sources.statuses import read_statuses
 from tagstream.sources.text import write_text_lines
 from tagstream.sources.topics import topic_scan
 
@@ -270,3 +271,18 @@ def record_dump(
     rows = record_lines(_records(spark, tables_dir, topics))
     write_text_lines(in_log_order(rows), "line", out or new_run_folder(spark, "record-dump"))
     return rows
+
+
+def league_timezone_counts(
+    spark: SparkSession, tables_dir: str, topic: str = TOPIC, tags: Iterable[str] = LEAGUES
+) -> DataFrame:
+    """Where each league's posters live: hashtags, userTimezone (from the authors' landed statuses), count."""
+    statuses = read_statuses(spark, table_path(tables_dir, "statuses"))
+    return audience.league_timezone_counts(_records(spark, tables_dir, [topic]), statuses, tuple(tags))
+
+
+def league_top_authors(
+    spark: SparkSession, tables_dir: str, topic: str = TOPIC, tags: Iterable[str] = LEAGUES, k: int = 10
+) -> DataFrame:
+    """The ten busiest authors behind each league tag and their share of its statuses: tag, userID, statuses, share, rank."""
+    return audience.league_top_authors(_records(spark, tables_dir, [topic]), tuple(tags), k)

@@ -101,8 +101,22 @@ BOUNDED_BROADCASTS = {
     "search_table_head", "search_page", "flu_timezone_counts_all",
 }
 
+# Reports that join two sides of any size: Spark may broadcast one after checking its size, no hint may force it.
+JOINED_BY_SIZE = ["league_timezone_counts", "league_top_authors"]
 
-@pytest.mark.parametrize("name", sorted(BATCH_REPORTS))
+
+@pytest.mark.parametrize("name", JOINED_BY_SIZE)
+def test_joins_of_any_size_force_no_broadcast(spark, tables, name):
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "-1")
+    try:
+        assert "BroadcastExchange" not in plan(BATCH_REPORTS[name](spark, tables["sf0.001"]))
+    finally:
+        spark.conf.set(key, before)
+
+
+@pytest.mark.parametrize("name", sorted(set(BATCH_REPORTS) - set(JOINED_BY_SIZE)))
 def test_broadcasts_only_where_bounded(spark, tables, name):
     if "BroadcastExchange" in plan(BATCH_REPORTS[name](spark, tables["sf0.001"])):
         assert name in BOUNDED_BROADCASTS
