@@ -73,6 +73,9 @@ STATUS = StructType(
     ]
 )
 
+# A status as the current table keeps it, with the number of times it was delivered.
+CURRENT_STATUS = StructType([*STATUS.fields, StructField("deliveries", LongType())])
+
 # One message-log record, the columns of a log source.
 RECORD = StructType(
     [

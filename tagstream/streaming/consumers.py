@@ -6,10 +6,12 @@ checkpoint resumes exactly where it stopped.  Outputs are one of:
 * an **append file sink** (Parquet): Spark's file sink records each batch in
   the folder's ``_spark_metadata`` commit log and readers see only
   committed files, so a re-run batch never shows twice;
-* a **full table** rewritten after every batch, for running aggregates in
-  complete mode (at most one row per label or zone, so the table is small).
-  The rewrite is an overwrite, so a reader looking during one may find the
-  folder being replaced; a restarted query rewrites it from its state.
+* a **full table** replaced after every batch, for running aggregates in
+  complete mode (at most one row per label or zone, so the table is small);
+* a **current table** of which a batch replaces only the parts it changes.
+
+Both kinds of table are read with :func:`tagstream.streaming.tables.read_table`,
+which finds a complete table at any moment.
 
 Invalid payloads go to a quarantine folder through their own query and
 checkpoint, so a bad message never stops the main output.
@@ -27,9 +29,14 @@ from tagstream.functions.tags import has_whole_tag, hashtag_label
 from tagstream.operators.envelopes import decode_payloads, quarantined, reencode_envelope, valid_envelopes
 from tagstream.operators.feed import STATUS_COLUMNS, classify_feed_lines, feed_quarantine
 from tagstream.operators.tables import flatten_envelope
-from tagstream.schemas import FLU, LEAGUES
+from tagstream.operators.current import current_rows
+from tagstream.schemas import CURRENT_STATUS, FLU, LEAGUES
 from tagstream.sources.statuses import feed_line_stream, status_stream
 from tagstream.sources.topics import topic_subscribe
+from tagstream.streaming.tables import create_table, has_batch, read_table, replace_parts
+
+# Ids hold milliseconds above 22 lower bits; ids that agree above this many bits were posted within 19 hours.
+PART_BITS = 48
 
 QUARANTINE_COLUMNS = ["topic", "partition", "offset", "value", "reason"]
 
@@ -42,10 +49,11 @@ def append_parquet(df: DataFrame, path: str, checkpoint: str) -> DataStreamWrite
 
 
 def full_table(df: DataFrame, path: str, checkpoint: str) -> DataStreamWriter:
-    """A running aggregate whose whole table replaces ``path`` after every batch."""
+    """A running aggregate whose whole table is replaced after every batch."""
+    create_table(df.sparkSession, path)
 
     def replace(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        replace_parts(batch.withColumn("part", F.lit(0).cast("bigint")), path, batch_id)
 
     return df.writeStream.outputMode("complete").foreachBatch(replace).option("checkpointLocation", checkpoint)
 
@@ -207,6 +215,37 @@ def landing_writer(
     return append_parquet(status_stream(spark, source, fmt, max_files_per_trigger), sink, checkpoint)
 
 
+def current_status_writer(
+    spark: SparkSession,
+    source: str,
+    table: str,
+    checkpoint: str,
+    fmt: str = "parquet",
+    max_files_per_trigger: int | None = None,
+    part_bits: int = PART_BITS,
+) -> DataStreamWriter:
+    """Keep one current row per status in ``table``, with the number of its deliveries.
+
+    Ids rise with posting time, so a part of the table is a range of ids and a
+    batch rewrites only the days that its statuses were posted on, however late
+    they come.
+    """
+    create_table(spark, table)
+    part = F.coalesce(F.shiftright("id", part_bits), F.lit(0)).cast("bigint").alias("part")
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        if has_batch(session, table, batch_id):
+            return
+        changed = {r["part"] for r in batch.select(part).distinct().collect()}
+        stored = read_table(session, table, CURRENT_STATUS, changed)
+        rows = current_rows(stored.unionByName(batch.withColumn("deliveries", F.lit(1).cast("bigint"))))
+        replace_parts(rows.repartitionByRange("id").select("*", part), table, batch_id)
+
+    stream = status_stream(spark, source, fmt, max_files_per_trigger)
+    return stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
+
+
 def timezone_count_writer(
     spark: SparkSession,
     source: str,

@@ -16,10 +16,12 @@ from tagstream.operators.envelopes import decode_payloads, encode_messages, vali
 from tagstream.operators.feed import classify_feed_lines, feed_posts
 from tagstream.operators.filters import track_filter
 from tagstream.plans import leaderboards as lb
+from tagstream.plans.stream_jobs import LABEL_COUNTS_SINK, WINDOW_COUNTS_SINK, ZONE_COUNTS_SINK
 from tagstream.schemas import FEED_LINE, RECORD, STATUS
 from tagstream.streaming import consumers as cs
 from tagstream.streaming.ingest import read_messages, read_text_tap, run_ingest
 from tagstream.streaming.runner import drain, drain_all
+from tagstream.streaming.tables import read_table
 
 CUT = "2017-12-01 00:00:00"
 
@@ -102,7 +104,7 @@ def test_running_label_counts_equal_batch_counts(spark, tables, scratch):
     land(second, landing, 3)
     drain_all(cs.label_count_writers(spark, landing, sink, quarantine, ckpts, max_files_per_trigger=1))
     want = lb.hashtag_counts(lb.league_table(recs.where("topic = 'Twitter'")))
-    assert sorted(spark.read.parquet(sink).collect()) == sorted(want.collect())
+    assert sorted(read_table(spark, sink, LABEL_COUNTS_SINK).collect()) == sorted(want.collect())
     bad = decode_payloads(recs.where("topic = 'Twitter'")).where("reason is not null").count()
     assert spark.read.parquet(quarantine).count() == bad
 
@@ -144,7 +146,7 @@ def test_landing_and_zone_counts(spark, tables, scratch):
         src.where(has_whole_tag("text", ["#flu"])).where(F.col("user.time_zone").isNotNull())
         .groupBy(F.col("user.time_zone").alias("userTimezone")).count()
     )
-    assert sorted(spark.read.parquet(zones).collect()) == sorted(want.collect())
+    assert sorted(read_table(spark, zones, ZONE_COUNTS_SINK).collect()) == sorted(want.collect())
 
 
 def test_feed_stream_equals_batch(spark, tables, scratch):
@@ -165,7 +167,7 @@ def test_windowed_counts_match_the_batch_however_the_input_is_split(spark, table
     landing, sink, ckpt = (f"{scratch}/{n}" for n in ("landing", "sink", "ckpt"))
     land(src.orderBy(F.desc("created_at")), landing, 3)
     drain(cs.windowed_label_count_writer(spark, landing, sink, ckpt, max_files_per_trigger=1))
-    got = spark.read.parquet(sink).select("window_start", "hashtags", "count")
+    got = read_table(spark, sink, WINDOW_COUNTS_SINK).select("window_start", "hashtags", "count")
     batch = (
         lb.status_labels(src)
         .groupBy(F.window("created_at", "1 hour").alias("w"), "hashtags").count()
@@ -201,7 +203,7 @@ def test_stateful_queries_start_with_the_given_state_partitions(spark, tables, s
     offsets = "\n".join(r.value for r in spark.read.text(f"{ckpts}/label-counts/offsets/0").collect())
     assert '"spark.sql.shuffle.partitions":"3"' in offsets
     want = lb.hashtag_counts(lb.league_table(recs.where("topic = 'Twitter'")))
-    assert sorted(spark.read.parquet(sink).collect()) == sorted(want.collect())
+    assert sorted(read_table(spark, sink, LABEL_COUNTS_SINK).collect()) == sorted(want.collect())
 
 
 def test_ingest_then_replay_equals_status_leaderboard(spark, tables, scratch):
@@ -226,7 +228,7 @@ def test_late_statuses_still_count_in_their_window(spark, scratch):
     drain(cs.windowed_label_count_writer(spark, f"{landing}/*", sink, ckpt))
     statuses(spark, [status(3, "#NFL", created="2017-11-01 10:30:00")]).write.parquet(f"{landing}/b")
     drain(cs.windowed_label_count_writer(spark, f"{landing}/*", sink, ckpt))
-    got = {(str(r.window_start), r.hashtags): r["count"] for r in spark.read.parquet(sink).collect()}
+    got = {(str(r.window_start), r.hashtags): r["count"] for r in read_table(spark, sink, WINDOW_COUNTS_SINK).collect()}
     assert got == {("2017-11-01 10:00:00", "#NFL"): 2, ("2017-11-12 12:00:00", "#NBA"): 1}
 
 
