@@ -1,8 +1,9 @@
 """Jobs over a topic log: replays, leaderboards, decoding, dumps and audits.
 
 The default topic is ``Twitter``.  The tables folder holds the log as the
-``topic_records`` table (the columns of a log source); every job reads only
-the records of its topics, up to what is present when it starts.
+``topic_records`` table (the columns of a log source), unless the session names
+brokers to read from; every job reads only the records of its topics, up to what
+is present when it starts.
 """
 
 from __future__ import annotations
@@ -38,7 +39,7 @@ from tagstream.schemas import ENVELOPE_LEAVES, LEAGUE_TABLE_COLUMNS, LEAGUES, MI
 from tagstream.session import new_run_folder, table_path
 from tagstream.sources.statuses import read_statuses
 from tagstream.sources.text import write_text_lines
-from tagstream.sources.topics import topic_scan
+from tagstream.sources.topics import topic_log, topic_scan
 
 TOPIC = "Twitter"
 # Rows in the league-table preview.
@@ -46,7 +47,7 @@ PREVIEW_ROWS = 6
 
 
 def _records(spark: SparkSession, tables_dir: str, topics: Iterable[str] = (TOPIC,)) -> DataFrame:
-    return topic_scan(spark, table_path(tables_dir, "topic_records"), list(topics))
+    return topic_scan(spark, topics=list(topics), **topic_log(spark, tables_dir))
 
 
 def _valid(spark: SparkSession, tables_dir: str, topic: str = TOPIC) -> DataFrame:

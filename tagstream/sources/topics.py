@@ -23,11 +23,23 @@ from pyspark.sql import functions as F
 
 from tagstream.operators.filters import topics_filter
 from tagstream.schemas import RECORD
+from tagstream.session import table_path
 from tagstream.sources.paths import stream_path
 
+#: Session setting with the brokers that hold the topics; without it, jobs read topics from the tables folder.
+SERVERS = "spark.tagstream.kafka.servers"
+
 RECORD_COLUMNS = [f.name for f in RECORD.fields]
 
 
+def topic_log(spark: SparkSession, tables_dir: str) -> dict[str, str]:
+    """Location and transport of the log that the session's jobs read."""
+    servers = spark.conf.get(SERVERS, None)
+    if servers:
+        return {"location": servers, "transport": "kafka"}
+    return {"location": table_path(tables_dir, "topic_records"), "transport": "files"}
+
+
 def kafka_options(
     bootstrap_servers: str, topics: Iterable[str], starting: str = "earliest", min_partitions: int | None = None
 ) -> dict[str, str]:
