@@ -125,8 +125,23 @@ def _intersections(a: list[np.ndarray], b: list[np.ndarray]) -> np.ndarray:
     return total
 
 
+def _least_reached(linked: np.ndarray) -> np.ndarray:
+    """The first node that each one reaches, over any number of links; ``linked`` is symmetric."""
+    least = np.full(len(linked), -1)
+    for first in range(len(linked)):
+        reached = np.array([first] if least[first] < 0 else [], np.int64)
+        while len(reached):
+            least[reached] = first
+            reached = np.flatnonzero(linked[reached].any(axis=0) & (least < 0))
+    return least
+
+
 def compare_blocks(rows: pa.Table) -> pa.Table:
-    """Exact links among one pair of blocks: for each node the documents it is linked to and its least linked node."""
+    """Exact links among one pair of blocks: for each node the documents it is linked to and the least node it reaches.
+
+    Nodes that hang together over links all get the same least node, so no link
+    is lost although one row per node is returned.
+    """
     text = rows["text"].combine_chunks()
     text = text.chunk(0) if isinstance(text, pa.ChunkedArray) else text
     true_nodes, sets = [], []
@@ -141,27 +156,22 @@ def compare_blocks(rows: pa.Table) -> pa.Table:
         if true_nodes[i] == node:  # an id that several rows share brings their other texts too
             seen.setdefault(node, i)
     order = sorted(seen.values(), key=lambda i: nodes[i])
-    left = [i for i in order if sides[i] == 0]
-    right = [i for i in order if sides[i] == 1] or left
-    links, least = {i: 0 for i in order}, {i: nodes[i] for i in order}
+    left = [k for k, i in enumerate(order) if sides[i] == 0]
+    right = [k for k, i in enumerate(order) if sides[i] == 1] or left
+    linked = np.zeros((len(order), len(order)), bool)
     if left:
-        count_l, count_r = (np.array([len(sets[i]) for i in part]) for part in (left, right))
-        shared = _intersections([sets[i] for i in left], [sets[i] for i in right])
-        linked = shared >= SIMILARITY * (count_l[:, None] + count_r[None, :] - shared) - 1e-3
-        if right is left:
-            np.fill_diagonal(linked, False)
-        for part, other, matrix in ((left, right, linked), (right, left, linked.T)):
-            weight = matrix @ np.array([sizes[i] for i in other], np.int64)
-            for k in np.flatnonzero(matrix.any(axis=1)):
-                links[part[k]] = int(weight[k])
-                least[part[k]] = min(least[part[k]], nodes[other[int(np.argmax(matrix[k]))]])
-            if right is left:
-                break
-    kept = [i for i in order if links[i]]
+        count_l, count_r = (np.array([len(sets[order[k]]) for k in part]) for part in (left, right))
+        shared = _intersections([sets[order[k]] for k in left], [sets[order[k]] for k in right])
+        similar = shared >= SIMILARITY * (count_l[:, None] + count_r[None, :] - shared) - 1e-3
+        linked[np.ix_(left, right)] = similar
+        linked[np.ix_(right, left)] = similar.T
+        np.fill_diagonal(linked, False)
+    links, least = linked @ np.array([sizes[i] for i in order], np.int64), _least_reached(linked)
+    kept = np.flatnonzero(linked.any(axis=1))
     return pa.table({
-        "node": pa.array([nodes[i] for i in kept], pa.binary()),
-        "links": pa.array([links[i] for i in kept], pa.int64()),
-        "least": pa.array([least[i] for i in kept], pa.binary()),
+        "node": pa.array([nodes[order[k]] for k in kept], pa.binary()),
+        "links": pa.array(links[kept], pa.int64()),
+        "least": pa.array([nodes[order[least[k]]] for k in kept], pa.binary()),
     })
 
 

@@ -6,14 +6,16 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 from samples import invented_text
 
+from tagstream.llm import near_dedup
 from tagstream.llm.components import components
 from tagstream.llm.decontamination import find_passages
 from tagstream.llm.exact_dedup import exact_copies
 from tagstream.llm.fuse_filter import FuseFilter
 from tagstream.llm.line_dedup import drop_repeated_lines
-from tagstream.llm.near_dedup import prefix_length, similar_documents
+from tagstream.llm.near_dedup import compare_blocks, prefix_length, similar_documents
 
 
 def words(text):
@@ -56,6 +58,23 @@ def test_near_copies_match_brute_force(documents, nothing):
     assert similar_documents(nothing).count() == 0
 
 
+def test_a_chain_of_near_copies_is_one_class_in_every_order_of_digests(spark):
+    # The middle text is like both others (0.85), which are not like each other (0.7).
+    chains, orders = [], set()
+    for seed in range(40):
+        w = words(invented_text(seed, 104))
+        texts = [" ".join(part) for part in (w[15:], w, w[:-15])]
+        digests = [d.tobytes() for found, _, _ in near_dedup._shingle_sets(pa.array(texts)) for d in near_dedup._node_digests(found)]
+        orders.add(tuple(np.argsort(np.array(digests, object))))
+        chains += [(3 * seed + k, t) for k, t in enumerate(texts)]
+        for sides in ([0, 0, 0], [0, 1, 0], [1, 0, 1]):
+            made = compare_blocks(pa.table({"text": texts, "node": pa.array(digests, pa.binary()), "side": sides, "size": [1, 1, 1]})).to_pylist()
+            assert {r["node"]: (r["links"], r["least"]) for r in made} == {d: (1 + (k == 1), min(digests)) for k, d in enumerate(digests)}
+    assert len(orders) == 6
+    found = similar_documents(spark.createDataFrame(chains, "doc_id int, text string")).collect()
+    assert {(r.id, r.class_id, r.class_size, r.n_links) for r in found} == {(i, i - i % 3, 3, 1 + (i % 3 == 1)) for i, _ in chains}
+
+
 def test_prefixes_are_shortened_until_the_recall_is_reached():
     length = prefix_length(0.8)
     assert 1 - (1 - 0.8**length) ** 32 >= 0.995 > 1 - (1 - 0.8 ** (length + 1)) ** 32
