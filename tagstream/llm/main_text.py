@@ -1,8 +1,9 @@
 """Main text of web pages by consensus: the pages of a host vote on where its articles stand.
 
-On each page, containers are scored by the running text they hold, and the
-innermost one with most of it is the page's candidate.  Its generalised path of
-tags and classes is the page's vote.  Every page of the host is then read again
+On each page, containers are scored by the running text they hold.  The page's
+candidate is the innermost one with most of it, or the article or main element
+around that one, which also holds headings and lead paragraphs.  Its generalised
+path of tags and classes is the page's vote.  Every page of the host is then read again
 at the winning path, so a page with little text or a long advert follows the
 others; a page without that path keeps its own candidate.
 """
@@ -60,6 +61,14 @@ class Container:
     depth: int
     size: int = 0
 
+    def whole(self) -> Container:
+        """The outermost article around this container, else the main element, else the container itself."""
+        around, at = {}, self
+        while at is not None:
+            around[at.tag] = at
+            at = at.parent
+        return around.get("article") or around.get("main") or self
+
 
 @dataclass
 class Page:
@@ -68,7 +77,7 @@ class Page:
     blocks: list[tuple[Container, str]] = field(default_factory=list)
 
     def candidate(self) -> Container | None:
-        """The innermost container that holds most of the page's running text."""
+        """The innermost container that holds most of the page's running text, or the whole article around it."""
         held: dict[int, Container] = {}
         total = 0
         for container, text in self.blocks:
@@ -80,7 +89,8 @@ class Page:
                     held[id(at)] = at
                     at = at.parent
         fit = [c for c in held.values() if c.size >= MOST_TEXT * total]
-        return max(fit, key=lambda c: c.depth, default=None)
+        found = max(fit, key=lambda c: c.depth, default=None)
+        return found and found.whole()
 
     def text_at(self, path: str | None) -> str | None:
         """The blocks inside containers of this path, or nothing when the page has none."""

@@ -47,6 +47,19 @@ def test_main_text_follows_the_pages_of_the_host(spark):
     assert sorted(found) == sorted([*want, "T & U\nBrief. end", "", "", "no tags at all"])
 
 
+def test_main_text_keeps_what_stands_beside_the_body_wrapper(spark):
+    # Made-up pages; each host has its own layout around the same article.
+    lead, body, items = invented_text(1, 12), invented_text(2, 80), [invented_text(i, 30) for i in (3, 4)]
+    inner = f"<h1>Title</h1><p>{lead}</p><div class=body><p>{body}</p></div>"
+    listed = f"<h1>Title</h1><p>{lead}</p><ul>" + "".join(f"<li>{i}</li>" for i in items) + "</ul>"
+    pages = [(f"http://a.example/{i}", f"<body><div>Buy now</div><article>{inner}</article>") for i in range(3)]
+    pages += [("http://b.example", f"<body><div>Buy now</div><main>{inner}</main>"), ("http://c.example", f"<body><div>Buy now</div><main><article>{listed}</article></main>")]
+    pages += [("http://d.example", f"<body><article><h1>Title</h1><p>{lead}</p><article class=body><p>{body}</p></article></article>")]
+    found = {r.url: r.text for r in extract_main_text(spark.createDataFrame(pages, "url string, html string")).collect()}
+    parts = {url: ["Title", lead, *(items if "c.example" in url else [body])] for url, _ in pages}
+    assert found == {url: "\n".join(" ".join(p.split()) for p in kept) for url, kept in parts.items()}
+
+
 def test_languages_are_told_apart_and_mixed(spark, documents, nothing):
     # Two made-up languages with syllables of their own.
     def text(seed, syllables):
