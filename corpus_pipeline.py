@@ -14,9 +14,21 @@ from tagstream.llm import decontamination, exact_dedup, language, near_dedup, pi
 from tagstream.session import new_run_folder, table_path
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The documents whose doc_id is not among the ``id`` of ``dropped``."""
-    return docs.join(dropped.select(F.col("id").alias("_dropped")), F.col("doc_id").eqNullSafe(F.col("_dropped")), "left_anti")
+def _keyed(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """The documents with a key of their own for each row, ``_row``, ordered by doc_id with nulls last.
+
+    They are written once, so that every later read finds the same keys.
+    """
+    path = new_run_folder(spark, "rows")
+    key = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.monotonically_increasing_id().alias("number"))
+    docs.withColumn("_row", key).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def _without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The documents of :func:`_keyed` whose key is not among the ``id`` of ``dropped``."""
+    numbers = dropped.select(F.col("id.number").alias("_dropped"))
+    return rows.join(numbers, F.col("_row.number") == F.col("_dropped"), "left_anti").drop("_row")
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -28,13 +40,15 @@ def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the longest original of each text that differs only in white space."""
-    return _without(docs, exact_dedup.exact_copies(docs).filter("not kept"))
+    rows = _keyed(spark, docs)
+    return _without(rows, exact_dedup.exact_copies(rows, id="_row").filter("not kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each class of near copies."""
-    found = near_dedup.similar_documents(docs)
-    return _without(docs, found.filter(~F.col("id").eqNullSafe(F.col("class_id"))))
+    rows = _keyed(spark, docs)
+    found = near_dedup.similar_documents(rows, id="_row")
+    return _without(rows, found.filter("id.number <> class_id.number"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -50,7 +50,7 @@ def text_digests(documents: DataFrame, id: str, text: str) -> DataFrame:
 
 def group_batch(digests: DataFrame) -> DataFrame:
     """The distinct texts of a batch: ``digest``, ``size`` and ``best`` (length and id of the row to keep)."""
-    best = F.max(F.struct(F.col("n_chars"), (-F.col("id")).alias("minus_id")))
+    best = F.min(F.struct((-F.col("n_chars")).alias("minus_chars"), F.col("id").isNull().alias("no_id"), "id"))
     return digests.groupBy("digest").agg(F.count("*").alias("size"), best.alias("best"))
 
 
@@ -100,20 +100,20 @@ def _screen(rows: pa.Table, filters: pa.Table) -> pa.Table:
 def add_batch(snapshot: Snapshot, batch: DataFrame) -> DataFrame:
     """The distinct texts of the snapshot and a grouped batch together, sizes and best rows combined."""
     incoming = batch.select(_bucket(snapshot.buckets), "digest", "size", "best").groupBy("bucket")
-    schema = "digest binary, size bigint, best struct<n_chars:bigint,minus_id:bigint>, known boolean"
+    schema = batch.select("digest", "size", "best").schema.add("known", "boolean")
     screened = incoming.cogroup(snapshot.filters.groupBy("bucket")).applyInArrow(_screen, schema).checkpoint()
     maybe = screened.filter("known").select("digest", F.col("size").alias("more"), F.col("best").alias("other"))
     merged = snapshot.classes.join(maybe, "digest", "full_outer").select(
         "digest",
         (F.coalesce("size", F.lit(0)) + F.coalesce("more", F.lit(0))).alias("size"),
-        F.greatest("best", "other").alias("best"),
+        F.least("best", "other").alias("best"),
     )
     return merged.unionByName(screened.filter("not known").drop("known"))
 
 
 def find_copies(digests: DataFrame, classes: DataFrame) -> DataFrame:
     """Every document with its class: ``id``, ``keep_id``, ``group_size``, ``kept`` and ``digest``."""
-    shared = classes.select("digest", (-F.col("best.minus_id")).alias("keep_id"), F.col("size").alias("group_size"))
+    shared = classes.select("digest", F.col("best.id").alias("keep_id"), F.col("size").alias("group_size"))
     found = digests.join(shared, "digest")
     return found.select("id", "keep_id", "group_size", F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"), "digest")
 
@@ -124,8 +124,9 @@ def exact_copies(documents: DataFrame, *, id: str = "doc_id", text: str = "text"
     Half of the rows (by id) make the first snapshot and the others arrive as a
     batch against it, so every digest takes the path of a growing corpus; the
     result does not depend on the split.  Null text counts as empty.  ``id`` is
-    an integer; rows that repeat an id are kept or dropped together, and a null
-    id is kept only when its whole group has none of the same length.
+    of any type that has an order; rows that repeat an id are kept or dropped
+    together, and a null id is kept only when its whole group has none of the
+    same length.
     """
     ensure_checkpoint_dir(documents.sparkSession)
     digests = text_digests(documents, id, text).checkpoint()
