@@ -32,8 +32,13 @@ def _without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in which no language can be told, such as those without a letter."""
+    """Drop documents in which no language can be told, such as those without a letter.
+
+    Without any labelled document to learn from, only texts without a letter are dropped.
+    """
     profiles = language.learn_profiles(docs)
+    if not profiles.names:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
     found = language.identify_languages(docs, profiles, output="_mixture")
     return found.filter(F.col("_mixture.language") != language.UNDETERMINED).drop("_mixture")
 

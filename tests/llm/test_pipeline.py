@@ -17,3 +17,9 @@ def test_copies_are_dropped_by_row_whatever_their_ids(spark, stage):
     kept = stage(spark, spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3), "")
     assert kept.columns == ["doc_id", "text"]
     assert Counter(map(tuple, kept.collect())) == Counter([(1, one), (2, two), (None, three), (None, four)])
+
+
+def test_documents_without_language_labels_are_kept(spark):
+    rows = [(1, invented_text(1, 20), None), (2, "12 + 3", None), (3, None, None), (4, "漢字", None), (5, "", None)]
+    kept = corpus_pipeline.keep_languages(spark, spark.createDataFrame(rows, "doc_id bigint, text string, lang string"), "")
+    assert sorted(map(tuple, kept.collect())) == [rows[0], rows[3]]
