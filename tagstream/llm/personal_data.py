@@ -34,6 +34,9 @@ _BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 #: A run of letters, digits and joining signs with three digits in a row may be an identifier.
 IDENTIFIER = r"(?<![A-Za-z0-9+@._-])[A-Za-z0-9+@._-]*[0-9]{3}[A-Za-z0-9@_-]*"
 
+#: So may groups of digits joined by single spaces, dots or hyphens, with so many digits in all.
+GROUPED, GROUPED_DIGITS = r"(?<![A-Za-z0-9+@._-])[0-9]++(?:[ .-][0-9]++(?![A-Za-z@_]))++", 6
+
 #: Rounds over the graph, and the trust from which a pattern or an identifier counts as known.
 ROUNDS, TRUSTED = 3, 0.8
 
@@ -86,10 +89,16 @@ def find_formats(documents: DataFrame, id: str, text: str) -> DataFrame:
         valid = F.filter(_located(value, FORMATS[kind]), lambda s: _valid(kind, s["value"]))
         return F.when(F.contains(value, F.lit(_HINTS[kind])), valid).otherwise(none).alias(kind)
 
-    rows = documents.select(F.col(id).alias("id"), *map(spans, KINDS), _located(value, IDENTIFIER).alias("unknown"))
+    rows = documents.select(F.col(id).alias("id"), *map(spans, KINDS), _located(value, IDENTIFIER).alias("unknown"), _located(value, GROUPED).alias("grouped"))
     known = F.concat(*KINDS)
-    apart = F.filter("unknown", lambda u: ~F.exists(known, lambda k: (k["start"] < u["end"]) & (u["start"] < k["end"])))
-    return rows.withColumn("unknown", apart)
+
+    def apart(spans: str) -> Column:
+        return F.filter(spans, lambda u: ~F.exists(known, lambda k: (k["start"] < u["end"]) & (u["start"] < k["end"])))
+
+    enough = F.filter("grouped", lambda g: F.length(F.regexp_replace(g["value"], "[^0-9]", "")) >= GROUPED_DIGITS)
+    rows = rows.withColumn("grouped", enough).withColumn("grouped", apart("grouped"))
+    single = F.filter(apart("unknown"), lambda u: ~F.exists("grouped", lambda g: (g["start"] <= u["start"]) & (u["end"] <= g["end"])))
+    return rows.withColumn("unknown", F.concat("grouped", single)).drop("grouped")
 
 
 def _mentions(found: DataFrame) -> DataFrame:

@@ -106,3 +106,15 @@ def test_contexts_of_known_identifiers_reveal_others(spark, documents, nothing):
     assert len(found[50].base) == 3 and found[51].spans == found[52].spans == ""
     assert personal_data.find_personal_data(documents).count() == documents.count()
     assert personal_data.find_personal_data(nothing).count() == 0
+
+
+def test_contexts_reveal_numbers_written_in_groups(spark):
+    # Made-up numbers.
+    rows = [(i, f"{invented_text(i, 5)} please call +1 (555) 010-{1000 + i} today") for i in range(40)]
+    numbers = ["01 42 68 53 09", "12-34-56-78", "12.34.56", "5550199"]
+    rows += [(50 + i, f"you can please call {n} {after}") for i, (n, after) in enumerate(zip(numbers, ["today", "3rd floor", "or not", "10.0.0.1"], strict=True))]
+    rows += [(60, "please call 24 7 today"), (61, "about 01 42 68 53 09 people")]
+    found = {r.id: r.spans for r in personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id int, text string")).collect()}
+    texts = dict(rows)
+    assert [[texts[i][s.start : s.end] for s in found[i] if s.kind == "phone"] for i in range(50, 54)] == [[n] for n in numbers]
+    assert found[60] == found[61] == []
