@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagstream.llm import decontamination, exact_dedup, language, line_dedup, main_text, near_dedup, personal_data, piece_coding, token_counts, toxicity
+from tagstream.llm import decontamination, exact_dedup, language, line_dedup, main_text, near_dedup, personal_data, phrases, piece_coding, token_counts, toxicity
 from tagstream.session import table_path
 
 
@@ -116,3 +116,8 @@ def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     counts = [personal_data.span_count("base", kind).alias(f"n_{kind}") for kind in personal_data.KINDS]
     base = F.sha2(personal_data.spans_text("base"), 256).alias("base_sha256")
     return found.select(F.col("id").alias("doc_id"), *counts, base, personal_data.spans_text("spans").alias("spans"))
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most: lang, rank, phrase, a, l, r, n, score."""
+    return phrases.mine_phrases(_table(spark, tables_dir, "documents").select("text", "lang"))
