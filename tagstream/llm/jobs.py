@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagstream.llm import decontamination, exact_dedup, language, line_dedup, main_text, near_dedup, personal_data, phrases, piece_coding, token_counts, toxicity
+from tagstream.llm import decontamination, divergence, exact_dedup, language, line_dedup, main_text, near_dedup, personal_data, phrases, piece_coding, token_counts, toxicity
 from tagstream.session import table_path
 
 
@@ -121,3 +121,8 @@ def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
 def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 2000 phrases of each language whose words belong together most: lang, rank, phrase, a, l, r, n, score."""
     return phrases.mine_phrases(_table(spark, tables_dir, "documents").select("text", "lang"))
+
+
+def source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the sources of each language differ in their words: lang, source, part, item, value, rank."""
+    return divergence.source_divergence(_table(spark, tables_dir, "documents").select("text", "lang", "source"))
