@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagstream.llm import decontamination, divergence, exact_dedup, language, line_dedup, main_text, near_dedup, personal_data, phrases, piece_coding, token_counts, toxicity
+from tagstream.llm import decontamination, divergence, exact_dedup, language, line_dedup, main_text, near_dedup, personal_data, phrases, piece_coding, string_dedup, token_counts, toxicity
 from tagstream.session import table_path
 
 
@@ -126,3 +126,9 @@ def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
 def source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How the sources of each language differ in their words: lang, source, part, item, value, rank."""
     return divergence.source_divergence(_table(spark, tables_dir, "documents").select("text", "lang", "source"))
+
+
+def repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, what is left without strings of 100 bytes seen before: doc_id, n_bytes, n_removed, n_spans, kept_sha256."""
+    found = string_dedup.remove_repeated_strings(_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return found.select(F.col("id").alias("doc_id"), "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
