@@ -10,8 +10,10 @@ every string, so only about one position in 35 is sampled.
    whole run gets one name.  Runs are sorted by the bytes at the sampled position,
    then by name and place, and compared with their neighbours: a run whose name
    came before is repeated as a whole.
-2. Runs with the same sampled bytes but different names may still share single
-   strings.  For these alone the step is repeated on names of single strings.
+2. Runs with the same sampled bytes but different names may still share some of
+   their strings.  These alone are cut into shorter runs, which are named and
+   compared again by the bytes that all strings of such a run have in common,
+   down to single strings.
 3. The places found are merged per document, and their bytes removed.
 
 Equal names are equal 64-bit digests of whole strings.  A task first settles
@@ -23,6 +25,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -36,13 +39,16 @@ from tagstream.session import ensure_checkpoint_dir, new_run_folder
 #: Bytes that tell sampled positions apart.
 COVER = 32
 
+#: Strings in the runs of each later comparison.
+WIDTHS = (8, 1)
+
 #: Bytes of text whose runs make up one group of the comparison, about.
 GROUP_BYTES = 4 << 20
 
 _BASE = 0x9E3779B97F4A7C15
 _VALUES = mix(np.arange(1, 257, dtype=np.uint64)) | np.uint64(1)
 
-_RUN = np.dtype([("sample", "<u4"), ("name", "<u8"), ("key", "<i8"), ("start", "<i4"), ("strings", "<u2")])
+_RUN = np.dtype([("sample", "<u4"), ("name", "<u8"), ("key", "<i8"), ("start", "<i4"), ("strings", "<u2"), ("ahead", "<u2")])
 _PACKED = "group bigint, runs binary"
 _PLACES = "key bigint, open array<bigint>, repeated array<bigint>"
 
@@ -73,7 +79,10 @@ def _least_of_each(x: np.ndarray, width: int) -> np.ndarray:
 
 
 def sampled_runs(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
-    """Runs of strings around each sampled position: text, start in ``data``, number of strings, sampled bytes and name.
+    """Runs of strings around each sampled position.
+
+    Text, start in ``data``, number of strings, bytes from the start to the
+    sampled position, and the digests of the sampled bytes and of the whole run.
 
     ``bounds`` are where the texts in ``data`` begin and end.
     """
@@ -82,7 +91,7 @@ def sampled_runs(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.
     ends = np.repeat(bounds[1:], np.diff(bounds))[: max(n, 0)]
     starts = np.flatnonzero(np.arange(len(ends)) + length <= ends)
     if not len(starts):
-        return (np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint64),) * 2
+        return (np.zeros(0, np.int64),) * 4 + (np.zeros(0, np.uint64),) * 2
     digests = Digests(data)
     places = np.arange(len(data) - cover + 1)
     low = np.uint64((1 << 31) - 1)
@@ -91,7 +100,7 @@ def sampled_runs(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.
     first = np.flatnonzero((np.diff(sampled, prepend=-1) != 0) | (np.diff(starts, prepend=-2) != 1) | np.isin(starts, bounds))
     begins, strings = starts[first], np.diff(first, append=len(starts))
     texts = np.searchsorted(bounds, begins, side="right") - 1
-    return texts, begins, strings, digests.of(sampled[first], cover), digests.of(begins, strings + length - 1)
+    return texts, begins, strings, sampled[first] - begins, digests.of(sampled[first], cover), digests.of(begins, strings + length - 1)
 
 
 def _sorted(runs: np.ndarray) -> np.ndarray:
@@ -119,9 +128,9 @@ def _deal(runs: list[np.ndarray], groups: int) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(packed, pa.binary())], ["group", "runs"])
 
 
-def _runs(keys: np.ndarray, starts: np.ndarray, strings: np.ndarray | int, samples: np.ndarray, names: np.ndarray) -> np.ndarray:
+def _runs(keys: np.ndarray, starts: np.ndarray, strings: np.ndarray, ahead: np.ndarray, samples: np.ndarray, names: np.ndarray) -> np.ndarray:
     made = np.empty(len(keys), _RUN)
-    made["key"], made["start"], made["strings"] = keys, starts, strings
+    made["key"], made["start"], made["strings"], made["ahead"] = keys, starts, strings, ahead
     made["sample"], made["name"] = samples >> np.uint64(32), np.maximum(names, 1)
     return made
 
@@ -133,35 +142,50 @@ def _name_runs(length: int, groups: int):
             data, bounds = text_bytes(batch["text"])
             for first, last in chunks(bounds):
                 own = bounds[first : last + 1] - bounds[first]
-                texts, begins, strings, samples, names = sampled_runs(data[bounds[first] : bounds[last]], own, length)
-                found.append(_runs(keys[first + texts], begins - own[texts], strings, samples, names))
+                texts, begins, *rest = sampled_runs(data[bounds[first] : bounds[last]], own, length)
+                found.append(_runs(keys[first + texts], begins - own[texts], *rest))
             yield from _deal(found, groups)
 
     return name
 
 
-def _places(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Which text each listed run is of, its start there and its number of strings."""
+def _places(column: pa.Array) -> tuple[np.ndarray, ...]:
+    """Which text each listed run is of, its start there, its number of strings and the bytes to its sampled position."""
     values = column.flatten().to_numpy()
     texts = np.repeat(np.arange(len(column)), column.value_lengths().fill_null(0).to_numpy())
-    return texts, values >> 16, values & 0xFFFF
+    return texts, values >> 32, values >> 16 & 0xFFFF, values & 0xFFFF
+
+
+def shorter_runs(starts: np.ndarray, strings: np.ndarray, ahead: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
+    """Cut runs where the distance to the sampled position passes a multiple of ``width``.
+
+    For each part: its run, start, number of strings and distance, and the start of the bytes common to all such strings.
+    """
+    least = ahead - strings + 1
+    parts = ahead // width - least // width + 1
+    run = np.repeat(np.arange(len(starts)), parts)
+    low = (np.arange(len(run)) - np.repeat(np.cumsum(parts) - parts, parts) + (least // width)[run]) * width
+    far = np.minimum(low + width - 1, ahead[run])
+    sampled = (starts + ahead)[run]
+    return run, sampled - far, far - np.maximum(low, least[run]) + 1, far, sampled - low
 
 
-def _name_strings(length: int, groups: int):
-    """Name every single string of the open runs."""
+def _name_parts(length: int, groups: int, width: int):
+    """Name the parts of the open runs."""
 
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys, found = batch["key"].to_numpy(), []
             data, bounds = text_bytes(batch["text"])
-            texts, starts, strings = _places(batch["open"])
+            texts, *runs = _places(batch["open"])
             for first, last in chunks(bounds):
                 own = slice(*np.searchsorted(texts, [first, last]))
-                text = np.repeat(texts[own], strings[own])
-                inner = np.arange(len(text)) - np.repeat(np.cumsum(strings[own]) - strings[own], strings[own])
-                start = np.repeat(starts[own], strings[own]) + inner
-                names = Digests(data[bounds[first] : bounds[last]]).of(bounds[text] - bounds[first] + start, length)
-                found.append(_runs(keys[text], start, 1, names, names))
+                run, starts, strings, ahead, common = shorter_runs(*(x[own] for x in runs), width)
+                text = texts[own][run]
+                base = bounds[text] - bounds[first]
+                digests = Digests(data[bounds[first] : bounds[last]])
+                samples = digests.of(base + common, length - width + 1)
+                found.append(_runs(keys[text], starts, strings, ahead, samples, digests.of(base + starts, strings + length - 1)))
             yield from _deal(found, groups)
 
     return name
@@ -180,7 +204,7 @@ def _compare(rows: pa.Table) -> pa.Table:
     order = np.lexsort((runs["start"], runs["key"]))
     runs, kinds = runs[order], kinds[order]
     keys, owners = np.unique(runs["key"], return_inverse=True)
-    values = runs["start"].astype(np.int64) << 16 | runs["strings"]
+    values = runs["start"].astype(np.int64) << 32 | runs["strings"].astype(np.int64) << 16 | runs["ahead"]
 
     def listed(kind: int) -> pa.Array:
         ends = np.cumsum(np.bincount(owners[kinds == kind], minlength=len(keys)))
@@ -200,16 +224,14 @@ def _remove(length: int):
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, bounds = text_bytes(batch["text"])
-            places = [_places(batch[c]) for c in ("repeated", "more")]
+            texts, starts, strings, _ = _places(batch["repeated"])
             made = {"n_bytes": np.diff(bounds), "n_removed": [], "n_spans": [], "kept": []}
             for first, last in chunks(bounds):
                 base = bounds[first]
                 own = bounds[first : last + 1] - base
-                change = np.zeros(own[-1] + 1, np.int64)
-                for texts, starts, strings in places:
-                    part = slice(*np.searchsorted(texts, [first, last]))
-                    at = bounds[texts[part]] - base + starts[part]
-                    change += np.bincount(at, minlength=len(change)) - np.bincount(at + strings[part] + length - 1, minlength=len(change))
+                part = slice(*np.searchsorted(texts, [first, last]))
+                at, n = bounds[texts[part]] - base + starts[part], own[-1] + 1
+                change = np.bincount(at, minlength=n) - np.bincount(at + strings[part] + length - 1, minlength=n)
                 gone = np.cumsum(change[:-1]) > 0
                 begins = gone & ~np.concatenate([[False], gone[:-1]])[: len(gone)]
                 inner = own[:-1][own[:-1] < own[1:]]
@@ -266,11 +288,13 @@ def remove_repeated_strings(documents: DataFrame, *, id: str = "doc_id", text: s
     rows, size = _keyed(documents, id, text)
     groups = max(size // GROUP_BYTES, int(spark.conf.get("spark.sql.shuffle.partitions")))
     with _short_lived_shuffles(spark):
-        runs = _compared(rows.select("key", "text").mapInArrow(_name_runs(length, groups), _PACKED))
-        open_runs = runs.filter(F.size("open") > 0).select("key", "open")
-        strings = _compared(rows.select("key", "text").join(open_runs, "key").mapInArrow(_name_strings(length, groups), _PACKED))
-    found = runs.select("key", "repeated").join(strings.select("key", F.col("repeated").alias("more")), "key", "full_outer")
-    told = rows.join(found, "key", "left").select("id", "text", "repeated", "more")
+        found = [_compared(rows.select("key", "text").mapInArrow(_name_runs(length, groups), _PACKED))]
+        for width in WIDTHS:
+            open_runs = found[-1].filter(F.size("open") > 0).select("key", "open")
+            found.append(_compared(rows.select("key", "text").join(open_runs, "key").mapInArrow(_name_parts(length, groups, width), _PACKED)))
+    repeated = reduce(DataFrame.unionByName, [x.filter(F.size("repeated") > 0).select("key", "repeated") for x in found])
+    merged = repeated.groupBy("key").agg(F.flatten(F.collect_list("repeated")).alias("repeated"))
+    told = rows.join(merged, "key", "left").select("id", "text", "repeated")
     kind = documents.select(F.col(id).alias("id")).schema
     for name in ("n_bytes", "n_removed", "n_spans"):
         kind = kind.add(name, LongType())

@@ -73,7 +73,7 @@ def test_long_texts_and_empty_tables(spark, documents, nothing):
 def test_equal_strings_hold_a_sampled_position_at_the_same_place():
     text = invented_text(9, 500).encode()
     data = np.frombuffer(text + b"#" * 7 + text[100:], np.uint8)
-    _, begins, strings, samples, names = sampled_runs(data, np.array([0, len(data)]), 100)
+    _, begins, strings, _, samples, names = sampled_runs(data, np.array([0, len(data)]), 100)
     assert strings.sum() == len(data) - 99
     sample_of = np.repeat(samples, strings)
     shift = len(text) + 7 - 100
