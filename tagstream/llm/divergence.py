@@ -33,7 +33,10 @@ _KEPT = byte_map(bytes(c for c in range(128) if not chr(c).isalpha()))
 HEAD, SHARD = 1 << 20, 1 << 16
 
 #: Counts that a task gathers before it hands them on.
-SLOTS = 1 << 23
+SLOTS = 1 << 22
+
+#: Bytes of text that a task reads at once, about.
+CHUNK_BYTES = 3 << 20
 
 #: Counts compared in one block, about.
 BLOCK = 1 << 17
@@ -125,7 +128,7 @@ def _count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     """In how many texts of each language every term stands."""
     for batch in batches:
         langs = batch["lang"].dictionary_encode()
-        for terms in read_terms(batch["text"], _KEPT):
+        for terms in read_terms(batch["text"], _KEPT, size=CHUNK_BYTES):
             n = max(len(terms.words), 1)
             once = np.sort(terms.texts.astype(np.int64) * n + terms.codes)
             once = once[np.diff(once, prepend=-1) > 0]
@@ -163,7 +166,7 @@ def _count_sources(held: Broadcast[KeptTerms]):
             for lang, source in set(keys) - met:
                 yield rows(lang, source, pa.array([None], pa.string()), np.zeros(1, np.int64))
             met.update(keys)
-            for terms in read_terms(batch["text"], _KEPT):
+            for terms in read_terms(batch["text"], _KEPT, size=CHUNK_BYTES):
                 n = max(len(terms.words), 1)
                 used, _, counts = distinct(group_of[terms.texts] * n + terms.codes, len(groups) * n)
                 words, owners = used % n, used // n

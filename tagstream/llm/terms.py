@@ -52,15 +52,15 @@ def distinct(values: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.
     return found, places[values], counts[found]
 
 
-def read_terms(column: pa.Array, kept: np.ndarray, breaks: bytes = b"") -> Iterator[Terms]:
+def read_terms(column: pa.Array, kept: np.ndarray, breaks: bytes = b"", size: int = CHUNK_BYTES) -> Iterator[Terms]:
     """The words of every text of a column, in chunks of whole texts; null is an empty text.
 
-    ``kept`` comes from :func:`byte_map`; ``breaks`` are separators that also end a piece.
+    ``kept`` comes from :func:`byte_map`; ``breaks`` are separators that also end a piece.  A chunk has about ``size`` bytes.
     """
     breaking = np.zeros(256, bool)
     breaking[list(breaks)] = True
     data, bounds = text_bytes(column)
-    for first, last in chunks(bounds, CHUNK_BYTES):
+    for first, last in chunks(bounds, size):
         start, end = int(bounds[first]), int(bounds[last])
         own = data[start:end]
         mapped = kept[own]
