@@ -3,17 +3,16 @@
 A search answers "the newest statuses carrying a term".  The landed table can
 hold several rows per status id (redeliveries, refreshed counters); a status
 is one id, represented by its copy with the largest retweet_count, then
-favorite_count.  Whether a status matches is decided on that copy.
+favorite_count, created_at, text and geo.  Whether a status matches is decided on that copy.
 
 Plan shape, for a table far larger than memory:
 
 1. :func:`best_copies` groups by id.  Every row crosses the shuffle as id,
-   its copy-order key (counters, posting time, a 16-byte text digest) and a
-   match flag; only matching copies carry the columns a report asks for, so
-   non-matching text never leaves its task.  Spark runs this ``max_by`` as a
+   its copy-order key and a match flag; only matching copies carry the
+   columns a report asks for.  Spark runs this ``max_by`` as a
    sort-based aggregation (its buffer is not fixed-width), partial before
    the shuffle, so an id repeated many times costs one row per task.
-2. A capped search (:func:`newest_matches`) carries the whole chosen copy of
+2. A capped search (:func:`newest_matches`) carries the columns asked for of
    each match and cuts the newest ``n`` with a top-n, in the same pass.
 """
 
@@ -29,19 +28,12 @@ from tagstream.schemas import FLU
 
 
 def copy_order() -> Column:
-    """Which copy of an id represents it: largest retweet_count, then favorite_count.
+    """Which copy of an id represents it: the largest by these columns in turn, null lowest.
 
-    Ties between copies with equal counters go to the later posting time,
-    then to the larger MD5 digest of the text, so every evaluation (and any
-    engine) picks the same copy; the digest, not the text, is what the
-    aggregation carries.
+    Texts compare by code point and points by latitude, then longitude, so
+    every evaluation (and any engine) picks the same copy.
     """
-    return F.struct(
-        F.col("retweet_count"),
-        F.col("favorite_count"),
-        F.col("created_at"),
-        F.unhex(F.md5(F.col("text").cast("binary"))),
-    )
+    return F.struct("retweet_count", "favorite_count", "created_at", "text", "geo")
 
 
 def best_copies(
@@ -72,28 +64,33 @@ def search_order() -> list[Column]:
     return [F.col("created_at").desc(), F.col("id").desc()]
 
 
-def newest_matches(statuses: DataFrame, term: str = FLU, n: int = 5000) -> DataFrame:
-    """The ``n`` newest statuses carrying ``term``, whole rows of their chosen copies.
+def newest_matches(
+    statuses: DataFrame, term: str = FLU, n: int = 5000, columns: dict[str, Column] | None = None
+) -> DataFrame:
+    """The ``n`` newest statuses carrying ``term``, by their chosen copies.
 
-    Fewer rows when fewer match.  Columns are those of ``statuses``.
+    Fewer rows when fewer match.  Columns are those of ``statuses``, or id,
+    created_at and the named ``columns`` alone; nothing else travels with a match.
     """
     if n < 0:
         raise ValueError("n must be non-negative")
-    columns = statuses.columns
-    matches = best_copies(statuses, term, carry=[c for c in columns if c != "id"])
-    return matches.orderBy(*search_order()).limit(n).select(*columns)
+    if columns is None:
+        columns = {c: F.col(c) for c in statuses.columns if c not in ("id", "created_at")}
+        kept = statuses.columns
+    else:
+        kept = ["id", "created_at", *columns]
+    matches = best_copies(statuses, term, extra=columns)
+    return matches.orderBy(*search_order()).limit(n).select(*kept)
 
 
 def search_page(statuses: DataFrame, term: str = FLU, size: int = 15) -> DataFrame:
     """First page of a search: the ``size`` newest matching statuses with their rank.
 
-    Columns id, created_at, text, user_id, rank (1 for the newest).  Built on
-    :func:`newest_matches`, so only the page's own rows carry their text.
+    Columns id, created_at, text, user_id, rank (1 for the newest).  Matches
+    carry these columns alone.
     """
-    page = newest_matches(statuses, term, size)
-    return ranked_by_search_order(page).select(
-        "id", "created_at", "text", F.col("user.id").alias("user_id"), "rank"
-    )
+    page = newest_matches(statuses, term, size, {"text": F.col("text"), "user_id": F.col("user.id")})
+    return ranked_by_search_order(page).select("id", "created_at", "text", "user_id", "rank")
 
 
 def ranked_by_search_order(rows: DataFrame) -> DataFrame:

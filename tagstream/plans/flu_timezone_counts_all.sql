@@ -1,7 +1,7 @@
 -- Statuses per author time zone among all #flu statuses, ranked.
 WITH best AS (
   SELECT * FROM statuses
-  QUALIFY row_number() OVER (PARTITION BY id ORDER BY retweet_count DESC, favorite_count DESC, created_at DESC, md5(text) DESC) = 1
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY retweet_count DESC, favorite_count DESC, created_at DESC, text DESC NULLS LAST, geo.lat DESC NULLS LAST, geo.lon DESC NULLS LAST) = 1
 ), counts AS (
   SELECT "user".time_zone AS userTimezone, count(*) AS count
   FROM best

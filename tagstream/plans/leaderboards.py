@@ -126,7 +126,8 @@ def timezone_counts(search_table: DataFrame) -> DataFrame:
 
 def timezone_leaderboard(statuses: DataFrame, term: str = FLU, n: int = 5000, k: int = 10) -> DataFrame:
     """The ``k`` zones with most statuses among the ``n`` newest ``term`` matches."""
-    return top_k(timezone_counts(flu_search_table(statuses, term, n)), "userTimezone", k)
+    zones = newest_matches(statuses, term, n, {"userTimezone": F.col("user.time_zone")})
+    return top_k(timezone_counts(zones), "userTimezone", k)
 
 
 def timezone_counts_all(statuses: DataFrame, term: str = FLU) -> DataFrame:

@@ -1,7 +1,7 @@
 -- The 5000 newest statuses carrying #flu, one per id (its copy with most retweets, then favorites).
 WITH best AS (
   SELECT * FROM statuses
-  QUALIFY row_number() OVER (PARTITION BY id ORDER BY retweet_count DESC, favorite_count DESC, created_at DESC, md5(text) DESC) = 1
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY retweet_count DESC, favorite_count DESC, created_at DESC, text DESC NULLS LAST, geo.lat DESC NULLS LAST, geo.lon DESC NULLS LAST) = 1
 )
 SELECT id, text, created_at AT TIME ZONE 'UTC' AS created_at, retweet_count, favorite_count, source, geo,
        CASE WHEN "user" IS NULL THEN NULL ELSE

@@ -1,7 +1,7 @@
 -- First result page of a #flu search: the fifteen newest matching statuses.
 WITH best AS (
   SELECT * FROM statuses
-  QUALIFY row_number() OVER (PARTITION BY id ORDER BY retweet_count DESC, favorite_count DESC, created_at DESC, md5(text) DESC) = 1
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY retweet_count DESC, favorite_count DESC, created_at DESC, text DESC NULLS LAST, geo.lat DESC NULLS LAST, geo.lon DESC NULLS LAST) = 1
 ), page AS (
   SELECT id, created_at AT TIME ZONE 'UTC' AS created_at, text, "user".id AS user_id
   FROM best

@@ -68,6 +68,15 @@ def test_search_uses_the_copy_with_most_counters(spark):
     assert [(r.id, r["rank"]) for r in page] == [(2, 1), (1, 2)]
 
 
+def test_copies_that_tie_on_counters_go_by_time_then_text_then_point(spark):
+    late = "2017-12-20 00:00:00"
+    rows = [status(1, f"{c} #flu") for c in "hgfedcba"]
+    rows += [status(2, "z #flu"), status(2, "a #flu", created=late)]
+    rows += [status(3, "#flu", geo=g) for g in (None, (1.0, 5.0), (2.0, 1.0), (2.0, None))]
+    got = {r.id: (r.text, r.geo and tuple(r.geo)) for r in search.newest_matches(statuses(spark, rows), "#flu", 10).collect()}
+    assert got == {1: ("h #flu", None), 2: ("a #flu", None), 3: ("#flu", (2.0, 1.0))}
+
+
 def test_cap_applies_before_the_time_zone_filter(spark):
     rows = [status(i, "#flu", created=f"2017-12-{i:02d} 00:00:00", author=user(i, time_zone="Lima")) for i in range(1, 6)]
     rows += [status(i, "#flu", created=f"2017-12-{i:02d} 00:00:00", author=user(i, time_zone=None)) for i in range(10, 13)]
