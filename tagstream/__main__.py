@@ -19,9 +19,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tagstream.plans import feed_jobs, search_jobs, status_jobs, stream_jobs, topic_jobs
+from tagstream.plans import feed_jobs, feed_watch_jobs, search_jobs, status_jobs, stream_jobs, topic_jobs
 
-JOB_MODULES = (status_jobs, search_jobs, topic_jobs, feed_jobs, stream_jobs)
+JOB_MODULES = (status_jobs, search_jobs, topic_jobs, feed_jobs, stream_jobs, feed_watch_jobs)
 
 
 def reports() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagstream.functions import payloads as pl
-from tagstream.operators import audience, audit
+from tagstream.operators import audience, audit, timeline
 from tagstream.operators.dumps import in_log_order, payload_texts, record_lines
 from tagstream.operators.envelopes import (
     decode_payloads,
@@ -287,3 +287,8 @@ def league_top_authors(
 ) -> DataFrame:
     """The ten busiest authors behind each league tag and their share of its statuses: tag, userID, statuses, share, rank."""
     return audience.league_top_authors(_records(spark, tables_dir, [topic]), tuple(tags), k)
+
+
+def author_at_sending(spark: SparkSession, tables_dir: str, topic: str = TOPIC) -> DataFrame:
+    """Each message with its author as of the time it was sent: partition, offset, snapshot_at, userTimezone, userFollowerCt."""
+    return timeline.author_at_sending(_valid(spark, tables_dir, topic), read_statuses(spark, table_path(tables_dir, "statuses")))

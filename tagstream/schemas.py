@@ -180,3 +180,12 @@ ENVELOPE_LEAVES: tuple[str, ...] = (
     "location_lat",
     "location_lon",
 )
+
+# Confirmations of messages published for landed posts.
+RECEIPT = "receipt_id bigint, status_id bigint, topic string, appended_at timestamp"
+
+# Counters of posts, read again over time.
+COUNTER_READ = "read_id bigint, status_id bigint, observed_at timestamp, retweet_count bigint, favorite_count bigint"
+
+# Posts of the unfiltered feed.
+OPEN_POST = "post_id bigint, user_id bigint, posted_at timestamp, text string"

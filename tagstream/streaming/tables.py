@@ -33,7 +33,11 @@ def newest_parts(spark: SparkSession, path: str) -> dict[int, Row]:
 def read_table(spark: SparkSession, path: str, schema, parts: set[int] | None = None) -> DataFrame:
     """The table as the last finished batch left it, or only some ``parts`` of it."""
     newest = newest_parts(spark, path)
-    folders = [f"{path}/{last['folder']}/part={part}" for part, last in newest.items() if parts is None or part in parts]
+    folders = [
+        f"{path}/{last['folder']}/part={part}"
+        for part, last in newest.items()
+        if last["folder"] and (parts is None or part in parts)
+    ]
     return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
 
 
@@ -42,12 +46,16 @@ def has_batch(spark: SparkSession, path: str, batch: int) -> bool:
     return any(last["batch"] >= batch for last in newest_parts(spark, path).values())
 
 
-def replace_parts(rows: DataFrame, path: str, batch: int) -> None:
-    """Let ``rows``, whose column ``part`` says where each belongs, take the place of those parts."""
+def replace_parts(rows: DataFrame, path: str, batch: int, parts: set[int] | None = None) -> None:
+    """Let ``rows``, whose column ``part`` says where each belongs, take the place of those parts.
+
+    Of ``parts``, those without a row are left empty.
+    """
     spark = rows.sparkSession
     folder = f"batch-{batch}-{uuid.uuid4().hex}"
     rows.write.partitionBy("part").parquet(f"{path}/{folder}")
     written = spark.read.schema(rows.schema).parquet(f"{path}/{folder}").select("part").distinct().collect()
-    if written:
-        noted = spark.createDataFrame([(r["part"], batch, folder) for r in written], LOG)
+    folders = dict.fromkeys(parts or (), "") | {r["part"]: folder for r in written}
+    if folders:
+        noted = spark.createDataFrame([(part, batch, name) for part, name in folders.items()], LOG)
         noted.coalesce(1).write.mode("append").parquet(f"{path}/log")

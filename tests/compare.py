@@ -9,6 +9,9 @@ from decimal import Decimal
 import duckdb
 
 
+TABLES = ("statuses", "topic_records", "feed_lines", "receipts", "counter_reads", "open_posts")
+
+
 def normalise(value):
     """A hashable, engine-neutral form of one value."""
     if value is None:
@@ -37,7 +40,7 @@ def spark_rows(df) -> list[tuple]:
 def duckdb_rows(tables_dir: str, sql: str) -> list[tuple]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in ("statuses", "topic_records", "feed_lines"):
+    for name in TABLES:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{tables_dir}/{name}.parquet')")
     return [tuple(normalise(v) for v in row) for row in con.execute(sql).fetchall()]
 
