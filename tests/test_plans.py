@@ -99,10 +99,13 @@ def test_every_batch_report_stays_in_the_jvm_without_cross_joins(spark, tables,
 BOUNDED_BROADCASTS = {
     "search_capped", "search_first_status", "flu_search_table", "timezone_counts", "timezone_leaderboard",
     "search_table_head", "search_page", "flu_timezone_counts_all",
+    "frequent_hashtags",  # the names of a sketch of bounded size
 }
 
 # Reports that join two sides of any size: Spark may broadcast one after checking its size, no hint may force it.
-JOINED_BY_SIZE = ["league_timezone_counts", "league_top_authors"]
+JOINED_BY_SIZE = [
+    "league_timezone_counts", "league_top_authors", "author_at_sending", "author_sessions", "counter_history", "delivery_audit",
+]
 
 
 @pytest.mark.parametrize("name", JOINED_BY_SIZE)
