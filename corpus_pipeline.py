@@ -7,6 +7,8 @@ the documents are written as Parquet, so a stage can be repeated on its own.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,16 +33,25 @@ def _without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
     return rows.join(numbers, F.col("_row.number") == F.col("_dropped"), "left_anti").drop("_row")
 
 
-def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in which no language can be told, such as those without a letter.
+#: Share of a document's words that its main language must hold.
+LEAST_SHARE = 0.5
+
+
+def keep_languages(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, languages: Collection[str] | None = None, least_share: float = LEAST_SHARE
+) -> DataFrame:
+    """Keep documents mainly written in one of ``languages``, or in any language known from the labels.
 
-    Without any labelled document to learn from, only texts without a letter are dropped.
+    A mixture in which no language holds ``least_share`` of the words goes, and
+    so does a text without a letter.  Without any labelled document to learn
+    from, only the latter are dropped.
     """
     profiles = language.learn_profiles(docs)
     if not profiles.names:
         return docs.filter(F.col("text").rlike(r"\p{L}"))
     found = language.identify_languages(docs, profiles, output="_mixture")
-    return found.filter(F.col("_mixture.language") != language.UNDETERMINED).drop("_mixture")
+    wanted = F.col("_mixture.language").isin(*(languages or profiles.names))
+    return found.filter(wanted & (F.col("_mixture.share") >= least_share)).drop("_mixture")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
