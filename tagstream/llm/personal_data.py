@@ -11,6 +11,9 @@ once and never shuffled.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,24 +43,68 @@ GROUPED, GROUPED_DIGITS = r"(?<![A-Za-z0-9+@._-])[0-9]++(?:[ .-][0-9]++(?![A-Za-
 #: Rounds over the graph, and the trust from which a pattern or an identifier counts as known.
 ROUNDS, TRUSTED = 3, 0.8
 
+#: Characters before a match in which its context is looked for first.
+NEAR = 100
+
+#: Matches whose positions are summed up together.
+BLOCK = 256
+
 _SPAN = "array<struct<start:int,end:int,value:string,context:string>>"
 
 
+def _context(gap: Column) -> Column:
+    """The last two words of what stands before a match, however long they are."""
+    words = r"(\S++\s++\S++)\s*+$"
+    near = F.regexp_extract(F.right(gap, F.lit(NEAR)), r"(?<=\s)" + words, 1)
+    whole = F.regexp_extract(gap, r"(?<!\S)" + words, 1)
+    return F.lower(F.when((F.length(gap) > NEAR) & (near != ""), near).otherwise(whole))
+
+
 def _located(text: Column, pattern: str) -> Column:
-    """All matches with their code point ranges and the two words before them."""
+    """All matches with their code point ranges and the two words before them.
+
+    Positions are summed up in blocks, first over blocks and then inside each,
+    since an array that grows by single matches is copied each time.
+    """
     gaps, values = F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     pairs = F.zip_with(gaps, values, lambda gap, value: F.struct(gap.alias("gap"), value.alias("value")))
 
+    def width(pair: Column) -> Column:
+        return F.length(pair["gap"]) + F.coalesce(F.length(pair["value"]), F.lit(0))
+
+    def add_block(state: Column, block: Column) -> Column:
+        size = F.aggregate(block, F.lit(0), lambda total, pair: total + width(pair))
+        return F.struct((state["at"] + size).alias("at"), F.concat(state["starts"], F.array(state["at"])).alias("starts"))
+
     def add(state: Column, pair: Column) -> Column:
         start = state["at"] + F.length(pair["gap"])
-        end = start + F.coalesce(F.length(pair["value"]), F.lit(0))
-        context = F.lower(F.regexp_extract(F.right(pair["gap"], F.lit(60)), r"(\S+\s+\S+)\s*$", 1))
-        span = F.struct(start.alias("start"), end.alias("end"), pair["value"].alias("value"), context.alias("context"))
+        end = state["at"] + width(pair)
+        span = F.struct(start.alias("start"), end.alias("end"), pair["value"].alias("value"), _context(pair["gap"]).alias("context"))
         spans = F.when(pair["value"].isNull(), state["spans"]).otherwise(F.concat(state["spans"], F.array(span)))
         return F.struct(end.alias("at"), spans.cast(_SPAN).alias("spans"))
 
-    empty = F.struct(F.lit(0).alias("at"), F.array().cast(_SPAN).alias("spans"))
-    return F.aggregate(pairs, empty, add, lambda state: state["spans"])
+    def locate(block: Column, start: Column) -> Column:
+        empty = F.struct(start.alias("at"), F.array().cast(_SPAN).alias("spans"))
+        return F.aggregate(block, empty, add, lambda state: state["spans"])
+
+    def in_blocks(pairs: Column) -> Column:
+        blocks = F.transform(F.sequence(F.lit(1), F.size(pairs), F.lit(BLOCK)), lambda first: F.slice(pairs, first, F.lit(BLOCK)))
+        first = F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("starts"))
+        return F.flatten(F.zip_with(blocks, F.aggregate(blocks, first, add_block, lambda state: state["starts"]), locate))
+
+    # The one-element array keeps the matches from being searched for again in every block.
+    return F.flatten(F.transform(F.array(pairs), lambda p: F.when(F.size(p) <= BLOCK, locate(p, F.lit(0))).otherwise(in_blocks(p))))
+
+
+def _last(spans: Column, comes: Callable[[Column], Column]) -> Column:
+    """The last of sorted spans for which ``comes`` holds, found by halving; null if it holds for none."""
+
+    def step(at: Column, size: Column) -> Column:
+        further = at + size
+        return F.when((further <= F.size(spans)) & comes(F.get(spans, further - 1)), further).otherwise(at)
+
+    sizes = F.filter(F.array(*(F.lit(1 << k) for k in range(28, -1, -1))), lambda size: size <= F.size(spans))
+    return F.get(spans, F.aggregate(sizes, F.lit(0), step) - 1)
 
 
 def _passes_luhn(digits: Column) -> Column:
@@ -90,14 +137,18 @@ def find_formats(documents: DataFrame, id: str, text: str) -> DataFrame:
         return F.when(F.contains(value, F.lit(_HINTS[kind])), valid).otherwise(none).alias(kind)
 
     rows = documents.select(F.col(id).alias("id"), *map(spans, KINDS), _located(value, IDENTIFIER).alias("unknown"), _located(value, GROUPED).alias("grouped"))
-    known = F.concat(*KINDS)
+
+    def meets(kind: str, u: Column) -> Column:
+        """Spans of a kind are sorted and apart, so the last one that starts before the end of ``u`` decides."""
+        before = _last(F.col(kind), lambda k: k["start"] < u["end"])
+        return F.when(F.size(kind) > 0, F.coalesce(before["end"] > u["start"], F.lit(False))).otherwise(False)
 
     def apart(spans: str) -> Column:
-        return F.filter(spans, lambda u: ~F.exists(known, lambda k: (k["start"] < u["end"]) & (u["start"] < k["end"])))
+        return F.filter(spans, lambda u: ~reduce(Column.__or__, [meets(kind, u) for kind in KINDS]))
 
     enough = F.filter("grouped", lambda g: F.length(F.regexp_replace(g["value"], "[^0-9]", "")) >= GROUPED_DIGITS)
     rows = rows.withColumn("grouped", enough).withColumn("grouped", apart("grouped"))
-    single = F.filter(apart("unknown"), lambda u: ~F.exists("grouped", lambda g: (g["start"] <= u["start"]) & (u["end"] <= g["end"])))
+    single = F.filter(apart("unknown"), lambda u: ~F.coalesce(_last(F.col("grouped"), lambda g: g["start"] <= u["start"])["end"] >= u["end"], F.lit(False)))
     return rows.withColumn("unknown", F.concat("grouped", single)).drop("grouped")
 
 
@@ -149,8 +200,13 @@ def find_personal_data(documents: DataFrame, *, id: str = "doc_id", text: str =
     unknown = found.select("id", F.explode("unknown").alias("u")).select("id", "u.*")
     revealed = unknown.join(patterns, "context").groupBy("id").agg(F.collect_set(F.struct("kind", "start", "end", "value")).alias("revealed"))
     joined = found.join(revealed.withColumnRenamed("id", "_id"), F.col("id").eqNullSafe(F.col("_id")), "left")
-    own = F.transform("unknown", lambda u: F.struct(u["start"], u["end"], u["value"]))
-    more = F.filter(F.coalesce("revealed", F.array()), lambda r: F.array_contains(own, F.struct(r["start"], r["end"], r["value"])))
+    joined = joined.withColumn("own", F.array_sort(F.transform("unknown", lambda u: F.struct(u["start"].alias("start"), u["end"].alias("end"), u["value"].alias("value")))))
+
+    def is_own(r: Column) -> Column:
+        place = F.struct(r["start"].alias("start"), r["end"].alias("end"), r["value"].alias("value"))
+        return F.coalesce(_last(F.col("own"), lambda u: u <= place) == place, F.lit(False))
+
+    more = F.filter(F.coalesce("revealed", F.array()), is_own)
     plain = "array<struct<place:int,kind:string,start:int,end:int>>"
 
     def placed(spans: Column, kind: str) -> Column:

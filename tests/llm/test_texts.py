@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import random
 import re
 
 import tiktoken
@@ -118,3 +119,37 @@ def test_contexts_reveal_numbers_written_in_groups(spark):
     texts = dict(rows)
     assert [[texts[i][s.start : s.end] for s in found[i] if s.kind == "phone"] for i in range(50, 54)] == [[n] for n in numbers]
     assert found[60] == found[61] == []
+
+
+def test_spans_by_format_match_python_on_generated_texts(spark):
+    # Made-up texts of the signs that the formats are built from.
+    chance = random.Random(11)
+    pieces = ["a.b", "@", "ex-1.org", ".", "10", "255", "256", "4111 1111", "1111-1111", "+", "(55)", " ", " ", "7", "é", "🙂", "\n", "x" * 120, "00012", "word "]
+    texts = ["".join(chance.choice(pieces) for _ in range(chance.randint(0, 60))) for _ in range(400)]
+    texts.append(" ".join(f"host 10.0.{i // 250}.{i % 250} call +1 555 010 {i:04d}" for i in range(1_000)))
+    formats = {
+        "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
+        "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+        "card": r"[0-9]([\x20-]?[0-9])+",
+        "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
+    }
+
+    def valid(kind, value):
+        digits = [int(c) for c in value if c in "0123456789"]
+        if kind == "ip":
+            return all(int(part) <= 255 for part in value.split("."))
+        if kind == "card":
+            return 13 <= len(digits) <= 19 and sum(sum(divmod(d * 2, 10)) if i % 2 else d for i, d in enumerate(reversed(digits))) % 10 == 0
+        return kind == "email" or 9 <= len(digits) <= 15
+
+    found = {r.id: r.base for r in personal_data.find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).collect()}
+    for i, text in enumerate(texts):
+        want = [(kind, m.start(), m.end()) for kind, form in formats.items() for m in re.finditer(form, text) if valid(kind, m[0])]
+        assert [(s.kind, s.start, s.end) for s in found[i]] == want, text
+
+
+def test_contexts_are_whole_words_however_long(spark):
+    # Made-up number after two words of 200 letters.
+    text = f"so {'a' * 200} {'b' * 200} +1 (555) 010-1234, then the next: +1 (555) 010-1235 x +1 (555) 010-1236"
+    found = personal_data.find_formats(spark.createDataFrame([(1, text)], "doc_id int, text string"), "doc_id", "text").first()
+    assert [s.context for s in found.phone] == [f"{'a' * 200} {'b' * 200}", "the next:", ""]
