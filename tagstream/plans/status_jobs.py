@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tagstream.functions import envelope as env
 from tagstream.functions.tags import hashtag_label, hashtag_tokens as token_list, relevant_hashtags as tag_list
-from tagstream.operators import audience, audit
+from tagstream.operators import audience, audit, bursts
 from tagstream.operators.envelopes import encode_envelopes as encode
 from tagstream.operators.filters import track_filter
 from tagstream.operators.tables import flatten_status
@@ -100,3 +100,8 @@ def flu_share_by_timezone(spark: SparkSession, tables_dir: str, term: str = FLU)
 def league_companion_tags(spark: SparkSession, tables_dir: str, tags: Iterable[str] = LEAGUES) -> DataFrame:
     """Statuses per tracked tag and other hashtag beside it, to choose what to track next: tag, companion, statuses."""
     return audience.companion_tags(_statuses(spark, tables_dir), tuple(tags))
+
+
+def league_bursts(spark: SparkSession, tables_dir: str, tags: Iterable[str] = LEAGUES) -> DataFrame:
+    """Runs of hours in which a league tag is in a burst, such as game nights: tag, started_at, ended_at, statuses."""
+    return bursts.tag_bursts(_statuses(spark, tables_dir), tags)
