@@ -8,8 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tagstream.operators import delivery, popular_tags, timeline
-from tagstream.schemas import LEAGUES, OPEN_POST
+from tagstream.operators import delivery, places, popular_tags, timeline
+from tagstream.schemas import GEOTAG, LEAGUES, OPEN_POST
 from tagstream.session import new_run_folder, table_path
 from tagstream.sources.topics import topic_log
 from tagstream.streaming import merging
@@ -66,3 +66,8 @@ def frequent_hashtags(spark: SparkSession, tables_dir: str, one_in: int = 200) -
 def hashtag_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of three or more hashtags that posts of the open feed often hold together: hashtags, size, posts."""
     return popular_tags.hashtag_sets(_open_posts(spark, tables_dir))
+
+
+def gathering_places(spark: SparkSession, tables_dir: str, radius: float = 200.0, least: int = 10) -> DataFrame:
+    """Places where ten or more posts were sent within 200 metres: place_id, lat, lon, points, authors."""
+    return places.gathering_places(spark.read.schema(GEOTAG).parquet(table_path(tables_dir, "geotags")), radius, least)

@@ -189,3 +189,6 @@ COUNTER_READ = "read_id bigint, status_id bigint, observed_at timestamp, retweet
 
 # Posts of the unfiltered feed.
 OPEN_POST = "post_id bigint, user_id bigint, posted_at timestamp, text string"
+
+# Points that posts were sent from.
+GEOTAG = "geotag_id bigint, user_id bigint, posted_at timestamp, lat double, lon double"
