@@ -3,6 +3,8 @@
 A logistic model scores each sentence by its words, and a document is toxic
 unless all its sentences are clean (noisy-or).  Only document labels are needed
 to train it, and the trained model points at the sentences that gave offence.
+Sentences that are likelier clean share one chance for the whole document, so a
+text does not become toxic by its length.
 """
 
 from __future__ import annotations
@@ -77,6 +79,7 @@ def _sigmoid(z: np.ndarray) -> np.ndarray:
 class ToxicityModel:
     weights: np.ndarray
     bias: float
+    usual: float  # sentences of an average text
 
     def sentence_odds(self, features: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """Log-odds that each sentence is toxic."""
@@ -85,6 +88,11 @@ class ToxicityModel:
         held = np.unique(sentence * FEATURES + features[kind, word])
         return np.bincount(held // FEATURES, self.weights[held % FEATURES], minlength=len(starts)) + self.bias
 
+    def shared_odds(self, odds: np.ndarray, texts: np.ndarray) -> np.ndarray:
+        """The odds with which sentences count in their text: in a longer one than usual, those likelier clean count less."""
+        length = np.bincount(texts)[texts]
+        return np.where(odds < 0, odds - np.log(np.maximum(length / self.usual, 1)), odds)
+
     @staticmethod
     def document_scores(odds: np.ndarray, texts: np.ndarray, n: int) -> np.ndarray:
         """Noisy-or of the sentences of each of ``n`` texts; 0 for a text without sentences."""
@@ -106,14 +114,14 @@ def fit(sample: Sample, rounds: int = 200) -> ToxicityModel:
     """Fit sentence weights to document labels by gradient descent with step sizes per weight."""
     rate = min(max(sample.labels.mean(), 1e-3), 0.5) if len(sample.labels) else 0.01
     per_text = max(1.0, len(sample.texts) / max(len(sample.labels), 1))
-    model = ToxicityModel(np.zeros(FEATURES, np.float32), float(np.log(rate / per_text)))
+    model = ToxicityModel(np.zeros(FEATURES, np.float32), float(np.log(rate / per_text)), per_text)
     if not len(sample.texts) or not sample.labels.any():
         return model
     features, held = np.unique(sample.held, return_inverse=True)
     of, toxic_text = sample.of, sample.labels > 0
     weights, squares, bias_square = np.zeros(len(features)), np.full(len(features), 1e-8), 1e-8
     for _ in range(rounds):
-        odds = np.bincount(of, weights[held], minlength=len(sample.texts)) + model.bias
+        odds = model.shared_odds(np.bincount(of, weights[held], minlength=len(sample.texts)) + model.bias, sample.texts)
         score = np.maximum(model.document_scores(odds, sample.texts, len(sample.labels)), 1e-6)
         pull = np.where(toxic_text, -(1 - score) / score, 1.0)[sample.texts] * _sigmoid(odds)
         slope = np.bincount(held, pull[of], minlength=len(features)) + RIDGE * weights
@@ -208,7 +216,7 @@ def rate_toxicity(documents: DataFrame, model: ToxicityModel, *, text: str = "te
         data, bounds = text_bytes(value)
         for s in _sentences(value):
             odds = own.sentence_odds(s.features, s.starts)
-            scores.append(own.document_scores(odds, s.texts, s.n_texts))
+            scores.append(own.document_scores(own.shared_odds(odds, s.texts), s.texts, s.n_texts))
             lists: list[list] = [[] for _ in range(s.n_texts)]
             for k in np.flatnonzero(odds >= 0):
                 begin = bounds[s.first + s.texts[k]]

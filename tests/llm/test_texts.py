@@ -87,6 +87,9 @@ def test_toxic_sentences_are_learned_from_document_labels(spark, documents, noth
     for r in rate_toxicity(frame.filter("doc_id >= 150"), model).collect():
         assert (r.toxicity.score >= 0.5) == bool(r.toxic)
         assert [r.text[s.start : s.end].strip() for s in r.toxicity.sentences] == ["You grumbleface!"] * r.toxic
+    clean = [(text + "\n") * 300 for _, text, toxic in rows[150:] if not toxic][:10]
+    long = spark.createDataFrame([(text + end,) for text in clean for end in ("", "You grumbleface!")], "text string")
+    assert [r.toxicity.score >= 0.5 for r in rate_toxicity(long, model).collect()] == [False, True] * 10  # length alone offends nobody
     assert rate_toxicity(documents, model).filter("toxicity.score between 0 and 1").count() == documents.count()
     assert rate_toxicity(documents, train(nothing, frame)).count() == documents.count()
 
