@@ -9,10 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tagstream.operators import delivery, places, popular_tags, timeline
-from tagstream.schemas import GEOTAG, LEAGUES, OPEN_POST
+from tagstream.schemas import GEOTAG, LEAGUES, OPEN_POST, STATUS
 from tagstream.session import new_run_folder, table_path
 from tagstream.sources.topics import topic_log
-from tagstream.streaming import merging
+from tagstream.streaming import erasure, merging
 from tagstream.streaming.runner import drain
 from tagstream.streaming.tables import read_table
 
@@ -25,6 +25,16 @@ def delivery_audit(spark: SparkSession, tables_dir: str, topic: str = "Twitter",
     return delivery.delivery_report(read_table(spark, f"{root}/table", delivery.DELIVERY), wait_hours)
 
 
+def statuses_after_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed statuses without deleted posts and withdrawn points, which leave the stored files too."""
+    root = new_run_folder(spark, "after-notices")
+    replaced = erasure.ReplacedParts(f"{root}/table")
+    sources = (table_path(tables_dir, name) for name in ("statuses", "notices"))
+    drain(erasure.erasing_writer(spark, *sources, f"{root}/table", f"{root}/standing", f"{root}/checkpoint", replaced))
+    replaced.erase(spark)
+    return read_table(spark, f"{root}/table", STATUS)
+
+
 def author_sessions(spark: SparkSession, tables_dir: str, gap_minutes: int = 30) -> DataFrame:
     """Runs of each author's posts without a longer gap: user_id, started_at, ended_at, statuses."""
     root = new_run_folder(spark, "sessions")

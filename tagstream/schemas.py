@@ -192,3 +192,6 @@ OPEN_POST = "post_id bigint, user_id bigint, posted_at timestamp, text string"
 
 # Points that posts were sent from.
 GEOTAG = "geotag_id bigint, user_id bigint, posted_at timestamp, lat double, lon double"
+
+# Notices of the feed: posts that were deleted, points that were withdrawn.
+NOTICE = "notice_id bigint, received_at timestamp, kind string, user_id bigint, status_id bigint"

@@ -46,10 +46,11 @@ def has_batch(spark: SparkSession, path: str, batch: int) -> bool:
     return any(last["batch"] >= batch for last in newest_parts(spark, path).values())
 
 
-def replace_parts(rows: DataFrame, path: str, batch: int, parts: set[int] | None = None) -> None:
+def replace_parts(rows: DataFrame, path: str, batch: int, parts: set[int] | None = None) -> dict[int, str]:
     """Let ``rows``, whose column ``part`` says where each belongs, take the place of those parts.
 
-    Of ``parts``, those without a row are left empty.
+    Of ``parts``, those without a row are left empty.  Returns the folder of each
+    part, an empty name for an empty part.
     """
     spark = rows.sparkSession
     folder = f"batch-{batch}-{uuid.uuid4().hex}"
@@ -59,3 +60,4 @@ def replace_parts(rows: DataFrame, path: str, batch: int, parts: set[int] | None
     if folders:
         noted = spark.createDataFrame([(part, batch, name) for part, name in folders.items()], LOG)
         noted.coalesce(1).write.mode("append").parquet(f"{path}/log")
+    return folders

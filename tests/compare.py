@@ -9,7 +9,7 @@ from decimal import Decimal
 import duckdb
 
 
-TABLES = ("statuses", "topic_records", "feed_lines", "receipts", "counter_reads", "open_posts", "geotags")
+TABLES = ("statuses", "topic_records", "feed_lines", "receipts", "counter_reads", "open_posts", "geotags", "notices")
 
 
 def normalise(value):

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tagstream.__main__ import reports
-from tagstream.schemas import COUNTER_READ, FEED_LINE, GEOTAG, OPEN_POST, RECEIPT, RECORD, STATUS
+from tagstream.schemas import COUNTER_READ, FEED_LINE, GEOTAG, NOTICE, OPEN_POST, RECEIPT, RECORD, STATUS
 
 ZERO_ROW = {"topic_row_counts", "league_table_shape", "search_row_counts", "feed_line_counts"}
 SKIP = {"timed_ingest_run"}
@@ -16,7 +16,7 @@ JOBS = reports()
 def empty_tables(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("empty")
     schemas = {"statuses": STATUS, "topic_records": RECORD, "feed_lines": FEED_LINE}
-    schemas |= {"receipts": RECEIPT, "counter_reads": COUNTER_READ, "open_posts": OPEN_POST, "geotags": GEOTAG}
+    schemas |= {"receipts": RECEIPT, "counter_reads": COUNTER_READ, "open_posts": OPEN_POST, "geotags": GEOTAG, "notices": NOTICE}
     for name, schema in schemas.items():
         spark.createDataFrame([], schema).write.parquet(str(folder / f"{name}.parquet"))
     return str(folder)
