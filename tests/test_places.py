@@ -7,6 +7,7 @@ import random
 
 import pytest
 
+from tagstream.operators import places
 from tagstream.operators.places import gathering_places
 from tagstream.schemas import GEOTAG
 
@@ -42,8 +43,9 @@ def crowd(chance, centre, n, spread):
     return [(a, (o + 180) % 360 - 180) for a, o in points]
 
 
-@pytest.mark.parametrize(("seed", "least"), [(1, 10), (2, 4), (3, 2)])
-def test_places_match_a_comparison_of_all_points(spark, seed, least):
+@pytest.mark.parametrize(("seed", "least", "crowded_one_in"), [(1, 10, 50), (2, 4, 1), (3, 2, 1000)])
+def test_places_match_a_comparison_of_all_points(spark, monkeypatch, seed, least, crowded_one_in):
+    monkeypatch.setattr(places, "CROWDED_ONE_IN", crowded_one_in)
     chance = random.Random(seed)
     points = [(0.0, 0.0)] * 12 + [(50.0, 180.0), (50.0, -180.0)] * 3
     points += [p for centre in [(50.0, 179.9995), (89.9995, 10.0), (-33.0, 18.0)] for p in crowd(chance, centre, 120, 0.002)]
