@@ -7,8 +7,10 @@ coordinates.  Frequent pairs are then ranked in their turn and paired with the
 word behind them, which gives phrases of three words, and so on.
 
 Tasks hold the numbers of the ``head`` most frequent words and phrases of each
-length, never more.  Rarer ones go by a 62-bit digest instead, so nothing is
-lost when a vocabulary outgrows that bound.  All counts are exact.
+length, never more.  Other frequent ones go by a 62-bit digest instead, so nothing
+is lost when a vocabulary outgrows that bound.  A Bloom filter over the digests of
+all frequent ones lets tasks still pass over nearly everything that is rare, as
+every part of a frequent phrase is frequent.  All counts are exact.
 """
 
 from __future__ import annotations
@@ -37,6 +39,9 @@ NO_LANGUAGE = "und"
 #: Words, or phrases of one length, whose numbers every task holds.
 HEAD = 1 << 20
 
+#: The filter has 2 to this power bits (16 MB), in parts of ``PART_BITS`` (what Spark's bitmap functions hold).
+FILTER_POWER, PART_BITS = 27, 1 << 15
+
 #: Ranks along a side of a tile, and tiles along a side of the square that may be counted directly.
 TILE, TILES = 1024, 8
 
@@ -88,38 +93,63 @@ def word_digests(langs: list[bytes], words: list[bytes]) -> np.ndarray:
     return _numbers(np.fromiter(made, np.uint64, len(words)))
 
 
+def _filter_places(digests: Column | np.ndarray) -> list:
+    """The bits that a digest sets in the filter, for columns and arrays alike."""
+    mask = (1 << FILTER_POWER) - 1
+    if isinstance(digests, Column):
+        return [digests.bitwiseAND(F.lit(mask)), F.shiftright(digests, FILTER_POWER).bitwiseAND(F.lit(mask))]
+    return [digests & mask, (digests >> FILTER_POWER) & mask]
+
+
+def _filter(frequent: DataFrame) -> np.ndarray:
+    """The Bloom filter over the digests of ``left`` and ``right``, built in parts by the tasks."""
+    places = frequent.select(F.explode(F.array(*_filter_places(_digest("left", "right")))).alias("place"))
+    part = F.floor(F.col("place") / PART_BITS).cast("int").alias("part")
+    parts = places.groupBy(part).agg(F.bitmap_construct_agg(F.col("place") % PART_BITS).alias("bits")).toArrow()
+    bits = np.zeros(((1 << FILTER_POWER) // PART_BITS, PART_BITS // 8), np.uint8)
+    for at, held in zip(parts["part"].to_pylist(), parts["bits"], strict=True):
+        bits[at] = np.frombuffer(held.as_buffer(), np.uint8)
+    return bits.reshape(-1)
+
+
 @dataclass
 class Head:
     """The most frequent words or phrases of one length, found by digest: ``ranks`` are their numbers.
 
     ``left`` and ``right`` tell apart what shares a digest: language and word,
-    or the numbers of a phrase's two parts.  ``whole`` says that nothing
-    frequent is missing, so what is not found can be passed over.
+    or the numbers of a phrase's two parts.  ``beyond`` is the filter over all
+    frequent ones, or None when none is missing here.
     """
 
     digests: np.ndarray
     ranks: np.ndarray
     left: pa.Array
     right: pa.Array
-    whole: bool
+    beyond: np.ndarray | None
 
     @staticmethod
-    def build(rows: pa.Table, digests: np.ndarray, whole: bool) -> Head:
+    def build(rows: pa.Table, digests: np.ndarray, beyond: np.ndarray | None) -> Head:
         order = np.argsort(digests)
         left, right = (rows[name].combine_chunks().take(pa.array(order)) for name in ("left", "right"))
-        return Head(digests[order], order, left, right, whole)
+        return Head(digests[order], order, left, right, beyond)
+
+    def _digests_beyond(self, digests: np.ndarray) -> np.ndarray:
+        """The digests that the filter lets through, -1 in place of the others."""
+        if self.beyond is None:
+            return np.full(len(digests), -1, np.int64)
+        first, second = ((self.beyond[places >> 3] >> (places & 7).astype(np.uint8)) & 1 for places in _filter_places(digests))
+        return np.where(first & second, digests, -1)
 
     def numbers(self, digests: np.ndarray, left: pa.Array, right: pa.Array) -> np.ndarray:
         """The rank of each word or phrase, its digest if it may be frequent without one, else -1."""
-        rest = np.full(len(digests), -1, np.int64) if self.whole else digests
+        found = self._digests_beyond(digests)
         if not len(self.digests):
-            return rest
+            return found
         at = np.minimum(np.searchsorted(self.digests, digests), len(self.digests) - 1)
         near = np.flatnonzero(self.digests[at] == digests)
         places, asked = pa.array(at[near]), pa.array(near)
         same = pc.and_(pc.equal(self.left.take(places), left.take(asked)), pc.equal(self.right.take(places), right.take(asked)))
         near = near[same.to_numpy(zero_copy_only=False)]
-        found = rest.copy()
         found[near] = self.ranks[at[near]]
         return found
 
@@ -136,12 +166,12 @@ def _rank(frequent: DataFrame, head: int) -> tuple[DataFrame, Broadcast[Head]]:
     """Number the frequent words or phrases (``left``, ``right``, ``f``): the table with ``id``, and its head for tasks."""
     spark = frequent.sparkSession
     top = frequent.orderBy(F.desc("f"), "left", "right").limit(head).select("left", "right").toArrow()
-    whole = frequent.count() <= head
+    beyond = _filter(frequent) if frequent.count() > head else None
     if pa.types.is_integer(top.schema.field("left").type):
         digests = pair_digests(*(top[name].to_numpy() for name in ("left", "right")))
     else:
         digests = word_digests(*([x.encode() for x in top[name].to_pylist()] for name in ("left", "right")))
-    held = spark.sparkContext.broadcast(Head.build(top, digests, whole))
+    held = spark.sparkContext.broadcast(Head.build(top, digests, beyond))
     if not len(top):
         return frequent.withColumn("id", _digest("left", "right")), held
     ranked = spark.createDataFrame(top.append_column("rank", pa.array(np.arange(len(top)))))
@@ -212,15 +242,16 @@ def count_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.nda
         cells = np.flatnonzero(counts)
         found.append((tile // TILES * TILE + cells // TILE, tile % TILES * TILE + cells % TILE, counts[cells]))
     a, b = (np.concatenate(part) for part in zip(*rest, strict=True))
-    if len(a):
-        if max(a.max(), b.max()) < 1 << 31:
-            keys, counts = np.unique(a << 31 | b, return_counts=True)
-            found.append((keys >> 31, keys & ((1 << 31) - 1), counts))
-        else:
-            order = np.lexsort((b, a))
-            a, b = a[order], b[order]
-            firsts = np.flatnonzero(np.concatenate([[True], (a[1:] != a[:-1]) | (b[1:] != b[:-1])]))
-            found.append((a[firsts], b[firsts], np.diff(firsts, append=len(a))))
+    small = (a | b) < 1 << 31
+    if small.any():
+        keys, counts = np.unique(a[small] << 31 | b[small], return_counts=True)
+        found.append((keys >> 31, keys & ((1 << 31) - 1), counts))
+    if not small.all():
+        a, b = a[~small], b[~small]
+        order = np.lexsort((b, a))
+        a, b = a[order], b[order]
+        firsts = np.flatnonzero(np.concatenate([[True], (a[1:] != a[:-1]) | (b[1:] != b[:-1])]))
+        found.append((a[firsts], b[firsts], np.diff(firsts, append=len(a))))
     if not found:
         return (np.zeros(0, np.int64),) * 3
     return tuple(np.concatenate(part).astype(np.int64) for part in zip(*found, strict=True))
@@ -239,11 +270,13 @@ def phrase_parts(codes: np.ndarray, heads: list[Head]) -> tuple[np.ndarray, np.n
 
 
 def _count_phrases(heads: list[Broadcast[Head]]):
+    """Count the phrases of coded texts row by row, so that memory does not grow with a batch."""
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            codes = batch["codes"].flatten().to_numpy()
-            found = count_pairs(*phrase_parts(codes, [h.value for h in heads]))
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in found], ["left", "right", "f"])
+            for row in batch["codes"]:
+                found = count_pairs(*phrase_parts(row.values.to_numpy(), [h.value for h in heads]))
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in found], ["left", "right", "f"])
 
     return count
 

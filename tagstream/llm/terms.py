@@ -74,10 +74,10 @@ def read_terms(column: pa.Array, kept: np.ndarray, breaks: bytes = b"", size: in
         offsets = np.concatenate([[0], np.cumsum(ends - begins)]).astype(np.int64)
         found = pa.LargeStringArray.from_buffers(len(begins), pa.py_buffer(offsets), pa.py_buffer(mapped[inside]))
         coded = found.dictionary_encode()
-        broken = np.cumsum(cut[:-1] | breaking[own]) if len(own) else np.zeros(0, np.int64)
+        breaks_at = np.flatnonzero(cut[:-1] | breaking[own])
         yield Terms(
             first + np.searchsorted(bounds[first + 1 : last + 1] - start, begins, side="right"),
             coded.indices.to_numpy(),
-            broken[begins],
+            np.searchsorted(breaks_at, begins, side="right"),
             coded.dictionary.cast(pa.string()),
         )

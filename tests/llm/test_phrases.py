@@ -7,6 +7,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tagstream.llm import phrases
@@ -78,3 +79,25 @@ def test_numbers_of_rare_phrases_are_the_same_in_tasks_and_in_sql(spark):
     assert [r[0] for r in frame.select(phrases._digest("left", "right")).collect()] == phrases.pair_digests(*np.array(pairs).T).tolist()
     frame = spark.createDataFrame([("en", "é"), ("", "")], "left string, right string")
     assert [r[0] for r in frame.select(phrases._digest("left", "right")).collect()] == phrases.word_digests([b"en", b""], ["é".encode(), b""]).tolist()
+
+
+@pytest.mark.parametrize("kind", ["bigint", "string"])
+def test_rare_phrases_are_passed_over_when_the_frequent_ones_outgrow_the_head(spark, kind):
+    frequent = spark.range(2_000).selectExpr(f"cast(id as {kind}) left", f"cast(id + 1 as {kind}) right", "30 + id f")
+    numbered, held = phrases._rank(frequent, 10)
+    ids = {(r["left"], r["right"]): r["id"] for r in numbered.collect()}
+    rare = spark.range(10_000).selectExpr(f"cast(id as {kind}) left", f"cast(id + 2 as {kind}) right")
+    for frame, wanted in ((frequent, ids), (rare, {})):
+        asked = frame.select("left", "right", phrases._digest("left", "right").alias("digest")).toArrow().combine_chunks()
+        left, right = (asked[name].combine_chunks() for name in ("left", "right"))
+        got = held.value.numbers(asked["digest"].to_numpy(), left, right)
+        if wanted:
+            assert got.tolist() == [wanted[pair] for pair in zip(left.to_pylist(), right.to_pylist(), strict=True)]
+        else:
+            assert (got >= 0).sum() < 10
+
+
+def test_coded_texts_are_counted_row_by_row():
+    rows = [[0, 1, 0, 1, -1], [1, 0, -1], [-1]]
+    found = list(phrases._count_phrases([])(iter([pa.RecordBatch.from_pydict({"codes": rows})])))
+    assert [sorted(zip(*b.to_pydict().values(), strict=True)) for b in found] == [[(0, 1, 2), (1, 0, 1)], [(1, 0, 1)], []]
