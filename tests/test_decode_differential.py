@@ -66,6 +66,8 @@ TRICKY = [
     b'{"text": "a\nb"}',
     b"{'text': 'single quotes'}",
     b'{"user": {}, "location": {}, "id": 1, "created_at": 2, "text": "t",}',
+    b'{"user": [}]}',
+    json.dumps(BASE).encode().replace(b'{"lat": "0", "lon": "0"}', b"[}]"),
     json.dumps(BASE).encode()[:-1],
     b"\xff" + json.dumps(BASE).encode(),
     json.dumps(BASE).encode().replace(b'"t"}', b'"t\xc3"}'),
