@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from rows import status, statuses
 from tagstream.operators.envelopes import encode_messages
 from tagstream.operators.filters import track_filter
+from tagstream.plans.stream_jobs import topic_log_append
 from tagstream.schemas import CURRENT_STATUS, RECORD, STATUS
 from tagstream.streaming.consumers import current_status_writer
 from tagstream.streaming.publish import log_append_writer
@@ -83,3 +84,9 @@ def test_a_new_topic_starts_at_its_first_offsets(spark, scratch):
     got = spark.read.schema(RECORD).parquet(f"{scratch}/log").collect()
     assert len({(r["partition"], r["offset"]) for r in got}) == 200
     assert {r["partition"] for r in got} == {0, 1, 2, 3} and min(r["offset"] for r in got) < 16
+
+
+def test_appended_records_are_numbered_in_many_small_tasks(spark, tables):
+    appended = topic_log_append(spark, tables["sf0.001"])
+    rows_of_files = [r["count"] for r in appended.groupBy(F.input_file_name()).count().collect()]
+    assert len(rows_of_files) > 16 and max(rows_of_files) < sum(rows_of_files) / 8
